@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Genre list separator and the placeholder the catalogue uses for "no genre".
 GENRE_SEPARATOR = "|"
@@ -47,7 +48,7 @@ def _normalise_text(s: str | None) -> str | None:
     return folded or None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normal_tag_udf(tags: pd.Series) -> pd.Series:
     return tags.map(_normalise_text, na_action="ignore").astype(object)
 
