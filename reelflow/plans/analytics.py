@@ -343,3 +343,47 @@ SELECT decade, movieId, avg_rating, CAST(position AS INT) AS position FROM (
 USER_GENRE_PROFILE_SQL = f"""{_CUR}, g AS ({MOVIE_GENRES_SQL})
 SELECT userId, genre, count(*) AS n_ratings, avg(rating) AS avg_rating
 FROM cur JOIN g USING (movieId) GROUP BY userId, genre"""
+
+NORMAL_TAGS_SQL = """
+SELECT userId, movieId, nullif(lower(regexp_replace(trim(nfc_normalize(tag)), '\\s+', ' ', 'g')), '') AS tag
+FROM tags_feed"""
+
+TAG_COUNTS_SQL = f"""
+SELECT movieId, tag, count(DISTINCT userId) AS n_users, count(*) AS n_rows
+FROM ({NORMAL_TAGS_SQL}) WHERE tag IS NOT NULL AND movieId IS NOT NULL GROUP BY movieId, tag"""
+
+TOP_TAGS_PER_MOVIE_SQL = f"""
+SELECT movieId, tag, n_users, CAST(position AS INT) AS position FROM (
+  SELECT movieId, tag, n_users,
+         row_number() OVER (PARTITION BY movieId ORDER BY n_users DESC, tag ASC) AS position
+  FROM ({TAG_COUNTS_SQL})) WHERE position <= 3"""
+
+SNAPSHOT_DIFF_SQL = """
+WITH rb AS (
+  SELECT CAST(userId AS INT) AS userId, CAST(movieId AS INT) AS movieId,
+         CASE WHEN rating BETWEEN 0.5 AND 5.0 THEN rating END AS rating,
+         CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799
+              THEN strftime(make_timestamp("timestamp" * 1000000), '%Y-%m-%d %H:%M:%S') END
+           AS "timestamp", batch_date
+  FROM ratings_feed),
+t AS (SELECT * EXCLUDE (batch_date) FROM rb WHERE batch_date = DATE '2026-02-28'),
+b AS (SELECT * EXCLUDE (batch_date) FROM rb WHERE batch_date = DATE '2026-03-01'),
+u AS (SELECT * FROM t ANTI JOIN b USING (userId, movieId) UNION SELECT * FROM b)
+SELECT *, 'added' AS change FROM (SELECT * FROM u EXCEPT SELECT * FROM t)
+UNION ALL
+SELECT *, 'removed' AS change FROM (SELECT * FROM t EXCEPT SELECT * FROM u)"""
+
+DELIVERY_READINESS_SQL = """
+WITH e AS (SELECT batch_date, table_name, min(arrived_at) AS a FROM file_arrivals GROUP BY 1, 2),
+d AS (SELECT DISTINCT batch_date FROM file_arrivals),
+p AS (SELECT d.batch_date, m.a AS movies, r.a AS ratings,
+             CAST(CAST(d.batch_date AS TIMESTAMP) + INTERVAL 6 HOUR AS TIMESTAMPTZ) AS sched
+      FROM d LEFT JOIN e m ON m.batch_date = d.batch_date AND m.table_name = 'movies'
+             LEFT JOIN e r ON r.batch_date = d.batch_date AND r.table_name = 'ratings')
+SELECT batch_date AS run_date,
+       coalesce(movies <= sched, false) AND coalesce(ratings <= sched, false) AS ready,
+       concat_ws(',', CASE WHEN movies IS NULL OR movies > sched THEN 'movies' END,
+                      CASE WHEN ratings IS NULL OR ratings > sched THEN 'ratings' END) AS missing,
+       CASE WHEN movies IS NOT NULL AND ratings IS NOT NULL THEN greatest(movies, ratings) END
+         AS first_ready_at
+FROM p"""

@@ -27,6 +27,8 @@ CASES = {
     "top_rated_by_genre": an.TOP_RATED_BY_GENRE_SQL,
     "top_rated_by_decade": an.TOP_RATED_BY_DECADE_SQL,
     "user_genre_profile": an.USER_GENRE_PROFILE_SQL,
+    "snapshot_diff": an.SNAPSHOT_DIFF_SQL,
+    "delivery_readiness": an.DELIVERY_READINESS_SQL,
 }
 
 
