@@ -84,3 +84,22 @@ SELECT * FROM (SELECT *, CASE
     OR "timestamp" >= (epoch(CAST(batch_date AS TIMESTAMP)) + 86400) THEN 'timestamp_range'
   END AS reason
 FROM ratings_feed) WHERE reason IS NOT NULL"""
+
+_TB_SQL = """
+WITH rb AS (
+  SELECT CAST(userId AS INT) AS userId, CAST(movieId AS INT) AS movieId,
+         CASE WHEN rating BETWEEN 0.5 AND 5.0 THEN rating END AS rating,
+         CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799
+              THEN strftime(make_timestamp("timestamp" * 1000000), '%Y-%m-%d %H:%M:%S') END
+           AS "timestamp", batch_date
+  FROM ratings_feed)"""
+
+SNAPSHOT_SCAN_SQL = _TB_SQL + """
+SELECT * EXCLUDE (batch_date) FROM rb WHERE batch_date IN (DATE '2026-02-28', DATE '2026-03-01')"""
+
+SNAPSHOT_SINK_SQL = _TB_SQL + """
+SELECT * EXCLUDE (batch_date) FROM rb WHERE batch_date = DATE '2026-03-01'"""
+
+CSV_REPORT_SINK_SQL = """
+SELECT CAST(movieId AS INT) AS movieId, title, unnest(string_split(genres, '|')) AS genres
+FROM movies_feed WHERE batch_date = DATE '2026-02-28' AND genres IS NOT NULL"""
