@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,16 +39,22 @@ def clean_genre_items(genres: str | Column) -> Column:
     return F.array_distinct(kept)
 
 
-def _normalise_text(s: str | None) -> str | None:
-    if s is None:
-        return None
-    folded = " ".join(unicodedata.normalize("NFC", s).split()).lower()
-    return folded or None
+def _make_normal_tag_udf():
+    # Built in a closure so the function travels to the Python workers by value: the
+    # executors need pandas, not this package.
+    def normalise(tags: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(s: str) -> str | None:
+            folded = " ".join(ud.normalize("NFC", s).split()).lower()
+            return folded or None
+
+        return tags.map(one, na_action="ignore").astype(object)
+
+    return pandas_udf(normalise, StringType())
 
 
-@pandas_udf(StringType())
-def _normal_tag_udf(tags: pd.Series) -> pd.Series:
-    return tags.map(_normalise_text, na_action="ignore").astype(object)
+_normal_tag_udf = _make_normal_tag_udf()
 
 
 def normal_tag(tag: str | Column) -> Column:
