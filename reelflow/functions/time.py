@@ -42,8 +42,12 @@ def epoch_to_utc_ntz(epoch: str | Column) -> Column:
 
 
 def epoch_to_text(epoch: str | Column) -> Column:
-    """Epoch seconds as UTC text ``yyyy-MM-dd HH:mm:ss``; NULL when null or out of range."""
-    return F.date_format(epoch_to_utc_ntz(epoch), TEXT_FORMAT)
+    """Epoch seconds as UTC text ``yyyy-MM-dd HH:mm:ss``; NULL when null or out of range.
+
+    A zone-less timestamp of whole seconds casts to exactly that text (zero-padded
+    four-digit years), and the cast is cheaper than a pattern-driven format.
+    """
+    return epoch_to_utc_ntz(epoch).cast("string")
 
 
 def epoch_to_utc_date(epoch: str | Column) -> Column:

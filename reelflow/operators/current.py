@@ -5,17 +5,17 @@ scale. Per key the current row is the one of the latest delivery (batch_date), t
 the latest timestamp (NULL lowest), then the highest rating. Rows stay in their raw
 types (BIGINT ids, BIGINT epoch seconds, DATE batch_date).
 
-The choice is a single hash-partitioned aggregate: ``max`` over a struct ordered as
-(batch_date, timestamp, rating), which compares field by field with NULL lowest.
-It combines partially before the shuffle, and keys are (user, movie) pairs, which
-spread even when one user or one movie is hot.
+The choice is a top-1 window per key. Spark plans the ``row_number() = 1`` filter as
+a group limit that keeps one row per key inside each task before the shuffle (like a
+partial aggregate), and keys are (user, movie) pairs, which spread even when one
+user or one movie is hot.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow.functions.ratings import on_scale
@@ -38,7 +38,8 @@ def current_ratings(feed: DataFrame, as_of: dt.date | str | None = None) -> Data
     rows = feed
     if as_of is not None:
         rows = rows.where(F.col("batch_date") <= F.lit(as_of).cast("date"))
-    best = (valid_ratings(rows)
-            .groupBy("userId", "movieId")
-            .agg(F.max(F.struct("batch_date", "timestamp", "rating")).alias("_v")))
-    return best.select("userId", "movieId", "_v.rating", "_v.timestamp", "_v.batch_date")
+    latest_first = Window.partitionBy("userId", "movieId").orderBy(
+        F.col("batch_date").desc(), F.col("timestamp").desc_nulls_last(), F.col("rating").desc())
+    return (valid_ratings(rows).select(*RAW_RATING_COLUMNS)
+            .withColumn("_n", F.row_number().over(latest_first))
+            .where(F.col("_n") == 1).drop("_n"))
