@@ -57,24 +57,26 @@ def mean_over_key(df: DataFrame, key: str = "movieId", value: str = "rating",
 
 
 def rank_within_key(df: DataFrame, key: str, order: Sequence[Column],
-                    alias: str = "row_number") -> DataFrame:
+                    alias: str = "row_number", partitions: int | None = None) -> DataFrame:
     """Attach ``row_number`` 1, 2, ... within each ``key`` group in ``order``.
 
     ``order`` must make rows that tie on it identical, so positions among ties do not
-    matter. Works for arbitrarily large groups: the rows are sorted globally, which
-    range-partitions on the full sort key and splits a hot key over many tasks. The
-    position is then the row's index inside its partition plus the number of rows of
-    the same key in earlier partitions, computed from a small (partition, key) table.
+    matter. Works for arbitrarily large groups: rows are range-partitioned on the full
+    sort key, which splits a hot key over many tasks, and sorted inside each
+    partition. A row's position is its index inside its partition plus the number of
+    rows of the same key in earlier partitions, taken from a small (partition, key)
+    table. The partition count is fixed (adaptive execution leaves it alone) and range
+    bounds are sampled deterministically, so both readers of the sorted rows, and any
+    recomputation after a lost executor, see the same partitions.
     """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_key = [F.col(key).asc_nulls_last(), *order]
-    # The ids are fixed by a reliable checkpoint (in the session's checkpoint folder),
-    # so both readers below see exactly the same partitions, even after a lost executor.
-    tagged = (df.orderBy(*sort_key)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    ordered = (df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key)
+               .withColumn("_mid", F.monotonically_increasing_id()))
     # monotonically_increasing_id = (partition index << 33) + index inside partition.
     pid = F.shiftright(F.col("_mid"), 33)
-    ordered = (tagged.withColumn("_pid", pid)
+    ordered = (ordered.withColumn("_pid", pid)
                .withColumn("_local", F.col("_mid") - F.shiftleft(pid, 33)))
     per_part = (ordered.groupBy(F.col("_pid").alias("_p"), F.col(key).alias("_k"))
                 .agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")))
