@@ -112,3 +112,25 @@ def delivery_readiness(arrivals: DataFrame, required: tuple[str, ...] = ("movies
     first_ready = F.when(present, F.greatest(*[F.col(n) for n in req]) if len(req) > 1 else F.col(req[0]))
     return t.select(F.col("batch_date").alias("run_date"), ready.alias("ready"),
                     missing.alias("missing"), first_ready.alias("first_ready_at"))
+
+
+def quarantine_summary(feed: DataFrame) -> DataFrame:
+    """Per delivery day and reason: how many raw ratings rows would be set aside."""
+    return (feed.select("batch_date", quarantine_reason(feed).alias("reason"))
+            .where(F.col("reason").isNotNull())
+            .groupBy("batch_date", "reason").agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def ratings_before_catalogue(feed: DataFrame, movies_feed: DataFrame) -> DataFrame:
+    """Per delivery day: ratings rows naming a movie whose first catalogue delivery comes
+    later, how many such movies, and the longest wait until the catalogue row came.
+
+    The catalogue is reduced to one first-delivery date per movie before the join.
+    """
+    first = movies_feed.groupBy("movieId").agg(F.min("batch_date").alias("_listed"))
+    early = (feed.where(F.col("movieId").isNotNull()).select("batch_date", "movieId")
+             .join(first, "movieId")
+             .where(F.col("batch_date") < F.col("_listed")))
+    return early.groupBy("batch_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("movieId").alias("n_movies"),
+        F.max(F.datediff("_listed", "batch_date")).cast("int").alias("max_wait_days"))

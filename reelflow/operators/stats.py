@@ -66,8 +66,12 @@ def ratings_per_day(feed: DataFrame) -> DataFrame:
 
 
 def movies_without_ratings(latest: DataFrame, current: DataFrame) -> DataFrame:
-    """Catalogue movies with no current rating: title of the latest row, first delivery."""
-    rated = current.select("movieId")
+    """Catalogue movies with no current rating: title of the latest row, first delivery.
+
+    The rated ids are deduplicated first (partially, inside each task), so a movie with
+    a tenth of all ratings reaches the join as one row per task, not as its ratings.
+    """
+    rated = current.select("movieId").distinct()
     return (latest.join(rated, "movieId", "left_anti")
             .select("movieId", "title", "first_batch_date"))
 

@@ -133,6 +133,17 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.orphan_ratings(_ratings(spark, data_dir), read_feed(spark, data_dir, MOVIES_FEED))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery day and reason, how many raw ratings rows fail validation."""
+    return quality.quarantine_summary(_ratings(spark, data_dir))
+
+
+def ratings_before_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery day, ratings of movies whose catalogue row had not arrived yet."""
+    return quality.ratings_before_catalogue(_ratings(spark, data_dir),
+                                            read_feed(spark, data_dir, MOVIES_FEED))
+
+
 # --- catalogue -----------------------------------------------------------------------
 
 def movies_without_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +191,11 @@ def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return gen.user_genre_profile(_current(spark, data_dir), _movie_genres(spark, data_dir))
 
 
+def genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume and mean of current ratings per genre, by the month they were given."""
+    return gen.genre_trend(_current(spark, data_dir), _movie_genres(spark, data_dir))
+
+
 # --- tags ----------------------------------------------------------------------------
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,3 +403,29 @@ SELECT batch_date AS run_date,
        CASE WHEN movies IS NOT NULL AND ratings IS NOT NULL THEN greatest(movies, ratings) END
          AS first_ready_at
 FROM p"""
+
+QUARANTINE_SUMMARY_SQL = """
+SELECT batch_date, reason, count(*) AS n_rows FROM (
+  SELECT batch_date, CASE
+    WHEN userId IS NULL OR movieId IS NULL THEN 'null_key'
+    WHEN rating IS NULL THEN 'null_rating'
+    WHEN rating < 0.5 OR rating > 5.0 THEN 'rating_range'
+    WHEN rating * 2 <> round(rating * 2) THEN 'rating_grid'
+    WHEN "timestamp" IS NULL THEN 'null_timestamp'
+    WHEN "timestamp" < 788918400
+      OR "timestamp" >= (epoch(CAST(batch_date AS TIMESTAMP)) + 86400) THEN 'timestamp_range'
+    END AS reason
+  FROM ratings_feed) WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+RATINGS_BEFORE_CATALOGUE_SQL = """
+WITH f AS (SELECT movieId, min(batch_date) AS listed FROM movies_feed GROUP BY 1)
+SELECT r.batch_date, count(*) AS n_rows, count(DISTINCT r.movieId) AS n_movies,
+       CAST(max(date_diff('day', r.batch_date, f.listed)) AS INT) AS max_wait_days
+FROM ratings_feed r JOIN f USING (movieId) WHERE r.batch_date < f.listed GROUP BY 1"""
+
+GENRE_TREND_SQL = f"""{_CUR}, g AS ({MOVIE_GENRES_SQL}),
+t AS (SELECT movieId, rating,
+             date_trunc('month', CAST(make_timestamp("timestamp" * 1000000) AS DATE)) AS month
+      FROM cur WHERE "timestamp" BETWEEN -62135596800 AND 253402300799)
+SELECT CAST(month AS DATE) AS month, genre, count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM t JOIN g USING (movieId) GROUP BY 1, 2"""

@@ -29,6 +29,9 @@ CASES = {
     "user_genre_profile": an.USER_GENRE_PROFILE_SQL,
     "snapshot_diff": an.SNAPSHOT_DIFF_SQL,
     "delivery_readiness": an.DELIVERY_READINESS_SQL,
+    "quarantine_summary": an.QUARANTINE_SUMMARY_SQL,
+    "ratings_before_catalogue": an.RATINGS_BEFORE_CATALOGUE_SQL,
+    "genre_trend": an.GENRE_TREND_SQL,
 }
 
 
