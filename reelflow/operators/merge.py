@@ -24,40 +24,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _keys(keys: str | Sequence[str]) -> list[str]:
+def key_list(keys: str | Sequence[str]) -> list[str]:
+    """A key given as one column name or several, as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _all_keys_present(keys: list[str]):
+def all_keys_present(keys: list[str]):
+    """True when no part of the key is NULL (a NULL part matches nothing)."""
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
 def batch_keys(batch: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Distinct non-null keys of a batch: the small build side of the merge joins."""
-    ks = _keys(keys)
-    return batch.select(*ks).where(_all_keys_present(ks)).distinct()
+    ks = key_list(keys)
+    return batch.select(*ks).where(all_keys_present(ks)).distinct()
 
 
 def _table_keys(target: DataFrame, keys: list[str]) -> DataFrame:
     # The stored table is large and its keys nearly unique: project, do not aggregate.
-    return target.select(*keys).where(_all_keys_present(keys))
+    return target.select(*keys).where(all_keys_present(keys))
 
 
 def matched_rows(target: DataFrame, batch: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Batch rows whose key occurs in the target, once per batch row (updates)."""
-    ks = _keys(keys)
+    ks = key_list(keys)
     return batch.join(_table_keys(target, ks), ks, "left_semi").select(*batch.columns)
 
 
 def new_rows(target: DataFrame, batch: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Batch rows whose key does not occur in the target (inserts); NULL keys included."""
-    ks = _keys(keys)
+    ks = key_list(keys)
     return batch.join(_table_keys(target, ks), ks, "left_anti").select(*batch.columns)
 
 
 def retained_rows(target: DataFrame, batch: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Target rows whose key the batch does not name; NULL-key rows are retained."""
-    ks = _keys(keys)
+    ks = key_list(keys)
     return target.join(batch_keys(batch, ks), ks, "left_anti").select(*target.columns)
 
 
@@ -79,14 +81,14 @@ def upsert(target: DataFrame, batch: DataFrame, keys: str | Sequence[str],
     table this library wrote with ``upsert``). The result is the same either way; the
     flag only lets the plan skip deduplicating the retained target rows.
     """
-    ks = _keys(keys)
+    ks = key_list(keys)
     batch = batch.select(*target.columns)
     retained = retained_rows(target, batch, ks)
     if not target_distinct:
         return distinct_rows(union_rows(retained, batch))
     # Retained rows with a full key are distinct and cannot equal a batch row (their
     # key is not in the batch). Only NULL-key rows can repeat a batch row.
-    full_key = _all_keys_present(ks)
+    full_key = all_keys_present(ks)
     kept = retained.where(full_key)
     null_key = retained.where(~full_key)
     return union_rows(kept, distinct_rows(union_rows(null_key, batch)))

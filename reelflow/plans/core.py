@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelflow.functions.time import epoch_to_text as epoch_text
 from reelflow.operators import aggregates as agg
+from reelflow.operators import genres
 from reelflow.operators import merge
 from reelflow.operators.conform import MOVIES, RATINGS, TAGS, conform, empty_table
 from reelflow.sources.feeds import (FIRST_DELTA_DATE, FULL_LOAD_DATE, LAST_DELTA_DATE,
@@ -127,8 +128,7 @@ def top_rated(spark: SparkSession, data_dir: str, min_rows: int = 5, k: int = 10
 
 def split_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre report: one row per movie and item of its pipe-separated genre list."""
-    from reelflow.operators.genres import split_genres as split
-    return split(conformed_movies(spark, data_dir))
+    return genres.split_genres(conformed_movies(spark, data_dir))
 
 
 # --- merge change sets ---------------------------------------------------------------
