@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The rating scale: stars from 0.5 to 5.0; valid ratings are multiples of 0.5.
+# The rating scale: stars from 0.5 to 5.0; ratings on the grid are multiples of 0.5.
 MIN_RATING = 0.5
 MAX_RATING = 5.0
-RATING_STEP = 0.5
 
 # Ratings are summed as integers in units of 1/RATING_UNITS so that a mean can be
 # rounded exactly. Deliveries carry at most two decimals; four leave headroom.

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
-TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 

@@ -46,7 +46,3 @@ def days_between(feed: DataFrame, first: dt.date | str | None,
     if last is not None:
         cond = cond & (F.col("batch_date") <= F.lit(last).cast("date"))
     return feed.where(cond)
-
-
-def without_batch_date(df: DataFrame) -> DataFrame:
-    return df.drop("batch_date")

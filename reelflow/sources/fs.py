@@ -22,20 +22,12 @@ class HadoopFs:
     def exists(self, p: str) -> bool:
         return bool(self._fs(p).exists(self._path(p)))
 
-    def is_dir(self, p: str) -> bool:
-        return bool(self._fs(p).isDirectory(self._path(p)))
-
     def list_dirs(self, p: str) -> list[str]:
         """Names of the sub-folders of ``p``; empty when ``p`` does not exist."""
         if not self.exists(p):
             return []
         return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p)) if s.isDirectory()]
 
-    def list_files(self, p: str) -> list[str]:
-        if not self.exists(p):
-            return []
-        return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p)) if s.isFile()]
-
     def mkdirs(self, p: str) -> None:
         self._fs(p).mkdirs(self._path(p))
 
