@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.llm.decontaminate import benchmark_matches
+from reelflow.llm.extract import extract_text
+from reelflow.llm.katz import text_scores
 from reelflow.llm.minhash import near_duplicates
 from reelflow.llm.mixing import mix
-from reelflow.llm.storage import work_folder
+from reelflow.llm.spans import drop_repeated_spans
+from reelflow.llm.storage import joinable, stored, work_folder
 from reelflow.llm.token_store import read_shards, read_tokenizer, write_shards
+from reelflow.llm.topk import search, whole_vectors
 from reelflow.llm.toxicity import Model, fit, toxicity
+from reelflow.llm.warc import read_archives, write_archives
 
 FOLDS = 5
 TOKENIZER = "byte_bpe_50k.json"
@@ -77,3 +82,62 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"))
     return groups.select("doc_id", "n_shingles", "component_id",
                          F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC records, repeated payloads as revisits, and read them back."""
+    pages = table(spark, data_dir, "pages").select(
+        "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    folder = work_folder(spark, "archives")
+    write_archives(revisits(pages), folder)
+    page = "^urn:page:(-?[0-9]+)$"
+    found = read_archives(spark, folder, "record_id string, record_type string, target_uri string,"
+                          " payload_digest string, refers_to string, payload_bytes long")
+    return found.select(
+        F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+        "record_type", F.regexp_extract("refers_to", page, 1).try_cast("long").alias("refers_to"), "target_uri")
+
+
+def revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
+    """Records for pages (page_id, url, payload).
+
+    Of equal payloads of at least ``least_bytes``, the page with the smallest id is the response
+    and the others revisit it. Pages without an id revisit one that has an id, if there is any.
+    """
+    pages = pages.withColumn("payload_digest", F.sha2("payload", 256))
+    first = joinable(stored(pages.where(F.length("payload") >= least_bytes).groupBy("payload_digest")
+                            .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"),
+                            "payloads"))
+    revisit = F.coalesce(~F.col("page_id").eqNullSafe(F.col("first")) & F.col("first").isNotNull(), F.lit(False))
+
+    def urn(column: str):
+        return F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
+
+    return pages.join(first, "payload_digest", "left").select(
+        urn("page_id").alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
+        F.col("url").alias("target_uri"), "payload_digest", F.when(revisit, urn("first")).alias("refers_to"), "payload")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return (table(spark, data_dir, "pages").select("page_id", "url", extract_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches among all vectors for every twentieth one."""
+    vectors = whole_vectors(table(spark, data_dir, "embeddings"))
+    return search(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document has."""
+    return drop_repeated_spans(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; those of fold 1 had no part in training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scores = text_scores(docs, fold("doc_id") != 1)
+    return scores.select("doc_id", (fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
