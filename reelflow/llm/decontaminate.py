@@ -100,6 +100,8 @@ def _occurrences(hashes: np.ndarray, bounds: np.ndarray, windows: list[Windows],
         queries = at[here] + 1
         low, high = _search(suffixes, text, queries, False), _search(suffixes, text, queries, True)
         counts = high - low
+        if not counts.any():
+            continue
         which = np.repeat(here, counts)
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         places = suffixes[np.repeat(low, counts) + within]

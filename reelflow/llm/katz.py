@@ -5,7 +5,8 @@
 
 Good-Turing estimates discount the counts up to five, and backoff(h) is what makes the
 probabilities after h sum to one. Half a count is set aside after every context, so one that
-was seen with frequent successors only still leaves something for others.
+was seen with frequent successors only still leaves something for others. (After a context that
+had every word of the vocabulary behind it, that half count is given to none.)
 
 The most frequent words (``Vocabulary``) are told apart in pairs. All others share one class there
 and get their part of its probability by their own counts, which stay in a table; words not met in
