@@ -1,9 +1,9 @@
 """Groups of near-duplicate documents by b-bit MinHash, confirmed on the full shingle sets.
 
-Documents with equal shingle sets form one class, and only classes are compared. A class has 128
-minima of its hashed shingles. Bands of four whole minima give candidates; the two lowest bits of
-each minimum are kept as a signature of 32 bytes, from whose differing bits the similarity of
-candidates is estimated, corrected for bits that agree by chance. Estimates far below the
+Documents with equal shingle sets form one class, and only classes are compared. Bands of four
+whole minima of the hashed shingles, 128 in all, give candidates. These get a signature of 1024
+minima, of each of which the two lowest bits are kept. The similarity of two candidates is estimated
+from the bits that differ, corrected for those that agree by chance. Estimates far below the
 threshold are dropped, all others are checked on the whole sets.
 
 Candidates of one band value may be very many. They are not paired with each other: each is
@@ -13,6 +13,8 @@ most like them, and only what is apart after that with all the rest.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,14 +27,13 @@ from reelflow.llm.words import SPACED, mix, words_of
 
 SHINGLE = 5
 THRESHOLD = 75
-_MINIMA, _ROWS, _BITS = 128, 4, 2
-# More than four standard errors of the estimate below the threshold.
-_LEAST_ESTIMATE = 0.55
-_FACTORS = mix(np.arange(1, _MINIMA + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-_OFFSETS = mix(np.arange(1001, _MINIMA + 1001, dtype=np.uint64)).astype(np.uint32)
+_BANDED, _ROWS, _SIGNED, _BITS = 128, 4, 1024, 2
+# Four standard errors of the estimate.
+_MARGIN = 0.065
+_FACTORS = mix(np.arange(1, _SIGNED + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+_OFFSETS = mix(np.arange(10001, _SIGNED + 10001, dtype=np.uint64)).astype(np.uint32)
 _PLACES = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
-_FEATURES = pa.struct([("n_shingles", pa.int64()), ("set_id", pa.int64()), ("bits", pa.list_(pa.int64())),
-                       ("bands", pa.list_(pa.int64()))])
+_FEATURES = pa.struct([("n_shingles", pa.int64()), ("set_id", pa.int64()), ("bands", pa.list_(pa.int64()))])
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -51,46 +52,54 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def _features(texts: pa.Array) -> pa.Array:
-    sets = shingle_sets(texts)
-    sizes = np.array([len(s) for s in sets], np.int64)
-    full = np.flatnonzero(sizes)
-    ids, bits = np.zeros(len(sets), np.int64), np.zeros((len(sets), 2 * _BITS), np.int64)
-    bands = np.zeros((len(sets), _MINIMA // _ROWS), np.int64)
-    step = 2000
-    for some in (full[i:i + step] for i in range(0, len(full), step)):
-        shingles = np.concatenate([sets[i] for i in some])
-        starts = np.concatenate(([0], np.cumsum(sizes[some])[:-1]))
-        ids[some] = mix(np.add.reduceat(mix(shingles), starts) + sizes[some].astype(np.uint64)).view(np.int64)
-        short = (shingles >> np.uint64(16)).astype(np.uint32)
-        minima = np.stack([np.minimum.reduceat(short * a + b, starts) for a, b in zip(_FACTORS, _OFFSETS)], axis=1)
-        low = mix(minima.astype(np.uint64))
-        bits[some] = np.concatenate([np.packbits((low >> np.uint64(k)).astype(np.uint8) & 1, axis=1).view(np.int64)
-                                     for k in range(_BITS)], axis=1)
-        rows = low.reshape(len(some), -1, _ROWS) * (mix(np.arange(1, _ROWS + 1, dtype=np.uint64)) | np.uint64(1))
-        bands[some] = mix(rows.sum(axis=2) + np.arange(_MINIMA // _ROWS, dtype=np.uint64)).view(np.int64)
-
-    def lists(values: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]),
-                                        pa.array(values.ravel()))
-
-    return pa.StructArray.from_arrays([pa.array(sizes), pa.array(ids), lists(bits), lists(bands)], fields=list(_FEATURES))
+def _minima(sets: list[np.ndarray], count: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """The first ``count`` minima of sets with members, some sets at a time, spread to 64 bits."""
+    for i in range(0, len(sets), 500):
+        some = sets[i:i + 500]
+        starts = np.concatenate(([0], np.cumsum([len(s) for s in some])[:-1]))
+        short = (np.concatenate(some) >> np.uint64(16)).astype(np.uint32)
+        yield slice(i, i + len(some)), mix(np.stack([np.minimum.reduceat(short * a + b, starts) for a, b in zip(
+            _FACTORS[:count], _OFFSETS[:count])], axis=1).astype(np.uint64))
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    ends = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel()))
 
 
 def features(text: Column) -> Column:
-    """Size and id of a text's shingle set, its signature and its band values."""
+    """Size and id of a text's shingle set, and its band values."""
+    def of(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts)
+        sizes = np.array([len(s) for s in sets], np.int64)
+        full = np.flatnonzero(sizes)
+        ids = np.array([mix(mix(s).sum(keepdims=True) + np.uint64(len(s)))[0] for s in sets], np.uint64).view(np.int64)
+        bands = np.zeros((len(sets), _BANDED // _ROWS), np.int64)
+        for some, minima in _minima([sets[i] for i in full], _BANDED):
+            rows = minima.reshape(len(minima), -1, _ROWS) * (mix(np.arange(1, _ROWS + 1, dtype=np.uint64)) | np.uint64(1))
+            bands[full[some]] = mix(rows.sum(axis=2) + np.arange(_BANDED // _ROWS, dtype=np.uint64)).view(np.int64)
+        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(ids), _lists(bands)], fields=list(_FEATURES))
+    return arrow_udf(of, "struct<n_shingles: bigint, set_id: bigint, bands: array<bigint>>")(text)
+
+
+def signature(text: Column) -> Column:
+    """The lowest bits of all minima of a text with words: first one bit of each, then the next."""
     def of(texts: pa.Array) -> pa.Array:
-        return _features(texts)
-    return arrow_udf(of, "struct<n_shingles: bigint, set_id: bigint, bits: array<bigint>, bands: array<bigint>>")(text)
+        bits = np.zeros((len(texts), _BITS * _SIGNED // 64), np.int64)
+        for some, minima in _minima(shingle_sets(texts), _SIGNED):
+            bits[some] = np.concatenate([np.packbits((minima >> np.uint64(k)).astype(np.uint8) & 1, axis=1).view(np.int64)
+                                         for k in range(_BITS)], axis=1)
+        return _lists(bits)
+    return arrow_udf(of, "array<bigint>")(text)
 
 
 def estimate(a: Column, b: Column) -> Column:
     """Similarity from two signatures: bits of the minima agree by chance once in 2 ** bits."""
-    words = _MINIMA // 64
+    words = _SIGNED // 64
     differ = sum(F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + words].bitwiseXOR(b[i + words])))
                  for i in range(words))
     chance = 0.5 ** _BITS
-    return (1 - differ / _MINIMA - chance) / (1 - chance)
+    return (1 - differ / _SIGNED - chance) / (1 - chance)
 
 
 def _similar(threshold: int):
@@ -112,28 +121,29 @@ def _links(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
 
 def _class_components(docs: DataFrame, found: DataFrame, threshold: int) -> DataFrame:
     """(id, component) of all classes that are linked with others."""
-    classes = stored(found.where("n_shingles > 0").select("set_id", "bits", "bands", "doc_id", "text_key")
+    classes = stored(found.where("n_shingles > 0").select("set_id", "bands", "doc_id", "text_key")
                      .dropDuplicates(["set_id"]), "classes")
     bands = classes.select(F.explode("bands").alias("band"), F.col("set_id").alias("id"))
     shared = stored(bands.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n"))
                     .where("n > 1").drop("n"), "bands")
     members = stored(bands.join(joinable(shared), "band"), "members")
     wanted = stored(members.select("id").distinct().join(
-        classes.select(F.col("set_id").alias("id"), "bits", "doc_id", "text_key"), "id"), "candidates")
+        classes.select(F.col("set_id").alias("id"), "doc_id", "text_key"), "id"), "candidates")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).alias("d")
-    chosen = joinable(wanted.select("id", "doc_id", "text_key")).alias("w")
+    chosen = joinable(wanted).alias("w")
     texts = stored(texts.join(chosen, F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (
         F.col("d.text_key") == F.col("w.text_key"))).select("id", "text").dropDuplicates(["id"]), "texts")
 
-    bits = wanted.select("id", "bits")
+    bits = stored(texts.select("id", signature(F.col("text")).alias("bits")), "signatures")
     first = (members.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
              .join(bits.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a")
              .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("bits_b")), "b")
              .withColumn("like", estimate(F.col("bits_a"), F.col("bits_b"))))
-    links = _links(_most_like(first), texts, threshold)
+    least = threshold / 100 - _MARGIN
+    links = _links(_most_like(first, least), texts, threshold)
     known = components(links)
     for every in (False, True):
-        pairs = stored(_apart(members, bits, known, every), "apart")
+        pairs = stored(_apart(members, bits, known, every, least), "apart")
         more = _links(pairs, texts, threshold)
         if more.isEmpty():
             continue
@@ -142,13 +152,13 @@ def _class_components(docs: DataFrame, found: DataFrame, threshold: int) -> Data
     return known
 
 
-def _most_like(pairs: DataFrame) -> DataFrame:
+def _most_like(pairs: DataFrame, least: float) -> DataFrame:
     """For each ``a`` the ``b`` with the highest estimate."""
-    best = pairs.where(F.col("like") >= _LEAST_ESTIMATE).groupBy("a").agg(F.max(F.struct("like", "b")).alias("best"))
+    best = pairs.where(F.col("like") >= least).groupBy("a").agg(F.max(F.struct("like", "b")).alias("best"))
     return best.select("a", "best.b")
 
 
-def _apart(members: DataFrame, bits: DataFrame, known: DataFrame, every: bool) -> DataFrame:
+def _apart(members: DataFrame, bits: DataFrame, known: DataFrame, every: bool, least: float) -> DataFrame:
     """Candidates in different components: each member outside the largest component of its
     band value with the one most like it in another component, or with ``every`` such one."""
     placed = (members.select("band", "id").join(known, "id", "left").join(bits, "id")
@@ -162,10 +172,10 @@ def _apart(members: DataFrame, bits: DataFrame, known: DataFrame, every: bool) -
     right = open_bands.select("band", F.col("id").alias("b"), F.col("component").alias("part_b"),
                               F.col("bits").alias("bits_b"))
     like = estimate(F.col("bits_a"), F.col("bits_b"))
-    pairs = left.join(right, "band").where((F.col("part_a") != F.col("part_b")) & (like >= _LEAST_ESTIMATE))
+    pairs = left.join(right, "band").where((F.col("part_a") != F.col("part_b")) & (like >= least))
     if every:
         return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    return _most_like(pairs.withColumn("like", like))
+    return _most_like(pairs.withColumn("like", like), least)
 
 
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
