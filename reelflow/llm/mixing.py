@@ -9,21 +9,38 @@ target. Keys are hashes of the document, so a repeated run takes the same docume
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-from reelflow.llm.words import SPACED_PATTERN
+from reelflow.llm.words import SPACED, utf8_bytes
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
 _BINS = 4096
+_LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 
 
-def text_quality(text: Column, size: Column) -> Column:
-    """Quality weight from 0.1 to 1: the share of words made of letters, with at most one
-    punctuation mark behind them. Junk with symbols between the words scores low."""
-    plain = F.regexp_count(text, F.lit(r"(?<![^\x20\x09-\x0D])\p{L}++[.,;:!?]?(?![^\x20\x09-\x0D])"))
-    return F.lit(0.1) + F.lit(0.9) * F.coalesce(plain / F.nullif(size, F.lit(0)), F.lit(0.0))
+def measures(text: Column) -> Column:
+    """Number of words of a text, and its quality weight from 0.1 to 1: the share of letters among
+    its bytes other than white space. Junk with symbols between the words scores low."""
+    def of(texts: pa.Array) -> pa.Array:
+        sizes, letters = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for start in range(0, len(texts), 500):
+            data, bounds = utf8_bytes(texts.slice(start, 500))
+            inside = SPACED[data]
+            first = inside & ~np.concatenate(([False], inside[:-1]))
+            edges = bounds[:-1][np.diff(bounds) > 0]
+            first[edges] = inside[edges]
+            words, letter, other = (np.diff(np.concatenate(([0], np.cumsum(x, dtype=np.int64)))[bounds])
+                                    for x in (first, _LETTER[data], inside))
+            sizes.append(words)
+            letters.append(letter / np.maximum(other, 1))
+        return pa.StructArray.from_arrays(
+            [pa.array(np.concatenate(sizes)), pa.array(0.1 + 0.9 * np.concatenate(letters))], ["size", "quality"])
+    return arrow_udf(of, "struct<size: bigint, quality: double>")(text)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_epochs: int) -> DataFrame:
@@ -65,13 +82,12 @@ def mix(docs: DataFrame, keep: tuple[str, ...] = ("*",), weights: tuple[float, .
     The running sum over a source needs no task that holds the source: documents fall into key
     ranges, whose sums are added up first and then carried into each range.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(SPACED_PATTERN)), F.lit(0)).cast("long")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "text"), 11) + 0.5) / F.lit(float(1 << 53))
-    rows = (docs.select(F.struct(*keep).alias("doc"), F.col("source").alias("source"), size.alias("size"),
-                        F.col("text").alias("text"), uniform.alias("uniform"))
-            .withColumn("key", -F.ln("uniform") / text_quality(F.col("text"), F.col("size")))
+    rows = (docs.select(F.struct(*keep).alias("doc"), F.col("source").alias("source"), measures(F.col("text")).alias("m"),
+                        uniform.alias("uniform"))
+            .withColumn("size", F.col("m.size")).withColumn("key", -F.ln("uniform") / F.col("m.quality"))
             .withColumn("bin", F.floor(F.lit(_BINS) * F.col("key") / (1 + F.col("key"))).cast("int"))
-            .drop("text", "uniform"))
+            .drop("m", "uniform"))
     sums = rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
     targets = source_targets(sums.groupBy("source").agg(F.sum("bin_size").alias("source_size")), weights, max_epochs)
     earlier = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)

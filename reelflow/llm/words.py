@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 _BYTES = np.arange(256)
 SPACED = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
 ALNUM = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-SPACED_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -48,13 +47,19 @@ def _byte_codes() -> np.ndarray:
 _CODES = _byte_codes()
 
 
-def words_of(texts: pa.Array, word_bytes: np.ndarray, chunk_bytes: int = 1 << 22) -> Iterator[Words]:
-    """Hash the words of all texts, in chunks of whole texts of about ``chunk_bytes``."""
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all texts one after the other, and where each begins; NULLs are empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    return data[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def words_of(texts: pa.Array, word_bytes: np.ndarray, chunk_bytes: int = 1 << 22) -> Iterator[Words]:
+    """Hash the words of all texts, in chunks of whole texts of about ``chunk_bytes``."""
+    data, offsets = utf8_bytes(texts)
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + chunk_bytes, "right")) - 1
