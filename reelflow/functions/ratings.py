@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 MIN_RATING = 0.5
 MAX_RATING = 5.0
 
-# Ratings are summed as integers in units of 1/RATING_UNITS so that a mean can be
-# rounded exactly. Deliveries carry at most two decimals; four leave headroom.
-RATING_UNITS = 10000
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -29,26 +24,17 @@ def on_grid(rating: str | Column) -> Column:
     return (r * 2) == F.round(r * 2)
 
 
-def scaled_rating(rating: str | Column) -> Column:
-    """Rating as a BIGINT count of 1/RATING_UNITS stars, for exact sums."""
-    return F.round(_col(rating) * RATING_UNITS).cast("bigint")
+def exact_rating(rating: str | Column) -> Column:
+    """Rating as a decimal with all digits that a double between 1 and 10 can carry, so that
+    sums are exact."""
+    return _col(rating).cast("decimal(18,15)")
 
 
-def half_up_mean(scaled_sum: str | Column, n: str | Column, digits: int = 2,
-                 precision: int = 3) -> Column:
-    """Mean ``scaled_sum / (n * RATING_UNITS)`` rounded half-up to ``digits`` places.
+def half_up_mean(total: str | Column, n: str | Column, digits: int = 2, precision: int = 3) -> Column:
+    """Mean ``total / n`` of exact ratings rounded half-up to ``digits`` places.
 
-    Computed with integer division on the exact sum, so a true mean of 2.175 gives
-    2.18 (a double mean of 2.175 is slightly below it). Returns
-    ``DECIMAL(precision, digits)``; NULL when ``n`` is 0. Sums must be non-negative.
+    A true mean of 2.175 gives 2.18, while as a double it is slightly below and would give
+    2.17. Returns ``DECIMAL(precision, digits)``; NULL when ``n`` is 0.
     """
-    s = _col(scaled_sum)
-    c = _col(n).cast("bigint")
-    unit = RATING_UNITS // (10 ** digits)
-    # round_half_up(s / (unit * c)) == floor((2 s + unit c) / (2 unit c)) for s >= 0;
-    # the floor is taken on integers (a - a mod b is an exact multiple of b).
-    a = s * 2 + c * unit
-    b = c * (2 * unit)
-    q = F.when(c > 0, ((a - F.pmod(a, b)) / b).cast("bigint"))
-    return (q.cast(f"decimal({precision + 2},0)") / F.lit(10 ** digits)).cast(
-        f"decimal({precision},{digits})")
+    count = F.nullif(_col(n).cast("bigint"), F.lit(0).cast("bigint"))
+    return F.round(_col(total) / count, digits).cast(f"decimal({precision},{digits})")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ GENRE_SEPARATOR = "|"
 NO_GENRES = "(no genres listed)"
 
 # A title ending in "(YYYY)" or "(YYYY-YYYY)"; group 1 is the name, group 2 the year.
-RELEASE_YEAR_PATTERN = r"^(.*)\((\d{4})(?:-\d{4})?\)$"
+RELEASE_YEAR_PATTERN = r"(?s)^(.*)\((\d{4})(?:-\d{4})?\)$"
 
 
 def _col(c: str | Column) -> Column:
@@ -49,7 +50,10 @@ def _make_normal_tag_udf():
             folded = " ".join(ud.normalize("NFC", s).split()).lower()
             return folded or None
 
-        return tags.map(one, na_action="ignore").astype(object)
+        # Few distinct tags make up most rows.
+        codes, values = pd.factorize(tags)
+        folded = np.array([*map(one, values), None], dtype=object)
+        return pd.Series(folded[codes], index=tags.index, dtype=object)
 
     return pandas_udf(normalise, StringType())
 

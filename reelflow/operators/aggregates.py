@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelflow.functions.ratings import half_up_mean, scaled_rating
+from reelflow.functions.ratings import exact_rating, half_up_mean
+from reelflow.sources.fs import join, shared_work_dir
 
 
 def _list(x: str | Sequence[str]) -> list[str]:
@@ -65,15 +66,17 @@ def rank_within_key(df: DataFrame, key: str, order: Sequence[Column],
     sort key, which splits a hot key over many tasks, and sorted inside each
     partition. A row's position is its index inside its partition plus the number of
     rows of the same key in earlier partitions, taken from a small (partition, key)
-    table. The partition count is fixed (adaptive execution leaves it alone) and range
-    bounds are sampled deterministically, so both readers of the sorted rows, and any
-    recomputation after a lost executor, see the same partitions.
+    table. Range bounds are sampled anew whenever the rows are sorted, so the sorted rows
+    are stored once in the shared work folder and both readers see the same partitions.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_key = [F.col(key).asc_nulls_last(), *order]
     ordered = (df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key)
                .withColumn("_mid", F.monotonically_increasing_id()))
+    path = join(shared_work_dir(spark, "rank_within_key"), "sorted")
+    ordered.write.parquet(path)
+    ordered = spark.read.schema(ordered.schema).parquet(path)
     # monotonically_increasing_id = (partition index << 33) + index inside partition.
     pid = F.shiftright(F.col("_mid"), 33)
     ordered = (ordered.withColumn("_pid", pid)
@@ -126,13 +129,13 @@ def top_k_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[C
 def round_to_decimal(df: DataFrame, key: str = "movieId", value: str = "rating",
                      alias: str = "avg_rating") -> DataFrame:
     """Mean of non-null values per key (NULL key included), rounded half-up to DECIMAL(3,2)."""
-    agg = df.groupBy(key).agg(F.sum(scaled_rating(value)).alias("_s"),
+    agg = df.groupBy(key).agg(F.sum(exact_rating(value)).alias("_s"),
                               F.count(value).alias("_n"))
     return agg.select(key, half_up_mean("_s", "_n").alias(alias))
 
 
 def key_stats(df: DataFrame, key: str = "movieId", value: str = "rating") -> DataFrame:
-    """Per non-null key: row count (``n_rows``), non-null value count and exact scaled sum.
+    """Per non-null key: row count (``n_rows``), non-null value count and exact sum.
 
     The building block of every rounded-mean report: one hash aggregate, one shuffle.
     """
@@ -140,7 +143,7 @@ def key_stats(df: DataFrame, key: str = "movieId", value: str = "rating") -> Dat
             .groupBy(key)
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count(value).alias("n_values"),
-                 F.sum(scaled_rating(value)).alias("scaled_sum")))
+                 F.sum(exact_rating(value)).alias("rating_sum")))
 
 
 def top_rated(df: DataFrame, key: str = "movieId", value: str = "rating",
@@ -153,5 +156,5 @@ def top_rated(df: DataFrame, key: str = "movieId", value: str = "rating",
     ``position`` 1..k.
     """
     stats = key_stats(df, key, value).where(F.col("n_rows") >= min_rows)
-    scored = stats.select(key, half_up_mean("scaled_sum", "n_values").alias(alias))
+    scored = stats.select(key, half_up_mean("rating_sum", "n_values").alias(alias))
     return top_k(scored, [F.col(alias).desc_nulls_last(), F.col(key).desc()], k)

@@ -8,6 +8,7 @@ matter and extra columns are dropped; a missing column is an analysis error.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -76,13 +77,15 @@ def conform_column(df: DataFrame, spec: TableSpec, name: str, type_name: str,
     return value.alias(name)
 
 
-def conform(df: DataFrame, spec: TableSpec, strict: bool = True) -> DataFrame:
+def conform(df: DataFrame, spec: TableSpec, strict: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Cast raw rows to ``spec``'s stored schema; one output row per input row.
 
+    Columns named in ``keep`` follow as they are.
+
     ``strict`` fails the job on a value that does not cast (ANSI casts); with
     ``strict=False`` such values become NULL instead.
     """
-    return df.select(*[conform_column(df, spec, n, t, strict) for n, t in spec.columns])
+    return df.select(*[conform_column(df, spec, n, t, strict) for n, t in spec.columns], *keep)
 
 
 def empty_table(spark, spec: TableSpec) -> DataFrame:

@@ -125,12 +125,13 @@ def ratings_before_catalogue(feed: DataFrame, movies_feed: DataFrame) -> DataFra
     """Per delivery day: ratings rows naming a movie whose first catalogue delivery comes
     later, how many such movies, and the longest wait until the catalogue row came.
 
-    The catalogue is reduced to one first-delivery date per movie before the join.
+    Both sides are reduced to one row per movie (and day) before the join.
     """
     first = movies_feed.groupBy("movieId").agg(F.min("batch_date").alias("_listed"))
-    early = (feed.where(F.col("movieId").isNotNull()).select("batch_date", "movieId")
+    early = (feed.where(F.col("movieId").isNotNull())
+             .groupBy("batch_date", "movieId").agg(F.count(F.lit(1)).alias("_n"))
              .join(first, "movieId")
              .where(F.col("batch_date") < F.col("_listed")))
     return early.groupBy("batch_date").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("movieId").alias("n_movies"),
+        F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_movies"),
         F.max(F.datediff("_listed", "batch_date")).cast("int").alias("max_wait_days"))

@@ -6,24 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_raters(feed: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
-    """Per movie: estimated distinct users (HyperLogLog++) and exact row count.
+def distinct_raters(feed: DataFrame, log_size: int = 14) -> DataFrame:
+    """Per movie: estimated distinct users and exact row count, in one pass.
 
-    The sketch has a relative standard error of ``rsd``. Movies whose estimate is under
-    ``exact_below`` are recounted exactly from their distinct (movie, user) pairs, which
-    are few by construction, so small counts carry no sketch error.
+    A sketch of ``2 ** log_size`` slots per movie counts few users exactly and has a
+    relative standard error of about 0.6% for many.
     """
     rows = feed.where(F.col("movieId").isNotNull() & F.col("userId").isNotNull())
-    est = rows.groupBy("movieId").agg(
-        F.approx_count_distinct("userId", rsd).alias("_est"),
+    return rows.groupBy("movieId").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", log_size)).alias("approx_users"),
         F.count(F.lit(1)).alias("exact_rows"))
-    small = est.where(F.col("_est") < exact_below).select("movieId")
-    exact = (rows.join(small, "movieId", "left_semi")
-             .select("movieId", "userId").distinct()
-             .groupBy("movieId").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, "movieId", "left")
-            .select("movieId", F.coalesce("_exact", "_est").cast("bigint").alias("approx_users"),
-                    "exact_rows"))
 
 
 def median_rating(current: DataFrame, min_ratings: int = 5, accuracy: int = 10000) -> DataFrame:

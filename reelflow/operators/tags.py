@@ -37,13 +37,24 @@ def tag_usage(tags: DataFrame) -> DataFrame:
                                    F.count_distinct("movieId").alias("n_movies"))
 
 
-def frequent_tags(tags: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """Tags used by at least ``min_share`` of all rows, with their row counts.
+def frequent_tags(tags: DataFrame, min_share: float = 0.005, tracked: int = 10_000) -> DataFrame:
+    """Tags used by at least ``min_share`` of all rows, with their estimated row counts.
 
-    Counting is a partially aggregated ``groupBy``, so each task holds only the tags of
-    its own partition and spills beyond memory. The share threshold needs the total,
-    which is one scalar aggregate.
+    One aggregate keeps a summary of at most ``tracked`` tags per task, whose counts are off
+    by less than 0.05% of all rows. Tags down to three quarters of the share are returned,
+    so that none is missed by a low estimate.
     """
-    counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = tags.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return counts.where(F.col("approx_rows") >= F.lit(min_share * total))
+    most = int(2 / min_share)
+    found = tags.agg(F.expr(f"approx_top_k(tag, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select(F.inline("top"), "total")
+            .where(F.col("count") >= 0.75 * min_share * F.col("total"))
+            .select(F.col("item").alias("tag"), F.col("count").alias("approx_rows")))
+
+
+def user_tag_profile(tags: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` tags each user gave most often, with the rows and movies of each (ties: tag
+    ascending). Repeated rows count; rows without a movie count as uses of the tag."""
+    uses = tags.where(F.col("userId").isNotNull()).groupBy("userId", "tag").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("movieId").alias("n_movies"))
+    return top_k_per_group(uses, "userId", [F.col("n_rows").desc(), F.col("tag").asc()],
+                           k, spread_by=["tag"]).select("userId", "tag", "n_rows", "n_movies", "position")

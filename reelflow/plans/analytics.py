@@ -214,6 +214,12 @@ def approx_top_tags(spark: SparkSession, data_dir: str, min_share: float = 0.005
     return tg.frequent_tags(tags, min_share)
 
 
+def user_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's five most used tags over all deliveries."""
+    tags = tg.normalised_tags(read_feed(spark, data_dir, TAGS_FEED), require_movie=False)
+    return tg.user_tag_profile(tags)
+
+
 # --- reference SQL -------------------------------------------------------------------
 # DuckDB statements over the feed tables, used by the tests as an independent check.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelflow.operators.conform import MOVIES, RATINGS, conform
 from reelflow.operators.genres import split_genres
@@ -58,20 +59,43 @@ def csv_report_sink(spark: SparkSession, data_dir: str,
 
 
 def conform_with_quarantine(feed: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write the failing raw ratings rows with their reason to ``quarantine_path`` (Parquet)
-    and return the conformed clean rows, ready for the merge."""
+    """Write the failing raw ratings rows with their reason to ``quarantine_path`` (Parquet,
+    one folder per delivery day) and return the conformed clean rows, ready for the merge.
+
+    A rerun replaces the folders of the days it has bad rows for, so no row is there twice.
+    """
     bad, clean = quarantine(feed)
-    bad.write.mode("append").parquet(quarantine_path)
+    (bad.withColumn("day", F.col("batch_date")).write.mode("overwrite").partitionBy("day")
+     .option("partitionOverwriteMode", "dynamic").parquet(quarantine_path))
     return conform(clean, RATINGS)
 
 
 def quarantine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every raw ratings row; bad rows go to the quarantine table with the first
-    failing check as reason. Returns the quarantine table as stored."""
-    path = join(shared_work_dir(spark, "quarantine_ratings"), "ratings_quarantine")
-    conform_with_quarantine(read_feed(spark, data_dir, RATINGS_FEED), path)
-    return spark.read.parquet(path)
+    failing check as reason, and the clean rows are conformed and stored beside it. Returns
+    the quarantine table as stored."""
+    work = shared_work_dir(spark, "quarantine_ratings")
+    path = join(work, "ratings_quarantine")
+    conform_with_quarantine(read_feed(spark, data_dir, RATINGS_FEED), path).write.parquet(join(work, RATINGS.name))
+    return spark.read.parquet(path).drop("day")
+
+
+def snapshot_inventory(spark: SparkSession, data_dir: str, target_date: dt.date = FULL_LOAD_DATE,
+                       batch_date: dt.date = FIRST_DELTA_DATE) -> DataFrame:
+    """Store the first two days' ratings and the first catalogue, then list every stored
+    snapshot with its row count and whether it is complete."""
+    t, b = _tb(spark, data_dir, target_date, batch_date)
+    store = SnapshotStore(spark, shared_work_dir(spark, "snapshot_inventory"))
+    store.write(t, RATINGS.name, target_date)
+    store.write(b, RATINGS.name, batch_date)
+    store.write(conform(day(read_feed(spark, data_dir, MOVIES_FEED), target_date), MOVIES), MOVIES.name, target_date)
+    return store.inventory([RATINGS.name, MOVIES.name])
+
 
+SNAPSHOT_INVENTORY_SQL = """
+SELECT 'ratings' AS table_name, batch_date AS snapshot_date, TRUE AS complete, count(*) AS n_rows
+FROM ratings_feed WHERE batch_date IN (DATE '2026-02-28', DATE '2026-03-01') GROUP BY ALL
+UNION ALL SELECT 'movies', batch_date, TRUE, count(*) FROM movies_feed WHERE batch_date = DATE '2026-02-28' GROUP BY ALL"""
 
 QUARANTINE_RATINGS_SQL = """
 SELECT * FROM (SELECT *, CASE

@@ -22,6 +22,9 @@ class HadoopFs:
     def exists(self, p: str) -> bool:
         return bool(self._fs(p).exists(self._path(p)))
 
+    def is_dir(self, p: str) -> bool:
+        return self.exists(p) and bool(self._fs(p).getFileStatus(self._path(p)).isDirectory())
+
     def list_dirs(self, p: str) -> list[str]:
         """Names of the sub-folders of ``p``; empty when ``p`` does not exist."""
         if not self.exists(p):

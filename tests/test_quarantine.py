@@ -36,4 +36,6 @@ def test_clean_rows_are_conformed_and_bad_rows_stored(spark, scratch):
     path = os.path.join(scratch, "ratings_quarantine")
     clean = conform_with_quarantine(df, path)
     assert [tuple(r) for r in clean.collect()] == [(1, 7, 3.5, "2026-03-01 12:00:00")]
-    assert spark.read.parquet(path).count() == len(ROWS) - 1
+    conform_with_quarantine(df, path)
+    stored = spark.read.parquet(path).select(*df.columns)
+    assert sorted(map(repr, map(tuple, stored.collect()))) == sorted(repr(r) for r, reason in ROWS if reason)
