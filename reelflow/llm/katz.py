@@ -127,10 +127,9 @@ def count_pairs(docs: DataFrame, vocabulary: Vocabulary, buckets: int) -> DataFr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Vocabulary(*shared.value)
         for batch in batches:
-            found = [a * width + b for _, s, w in _with_ends(batch["text"]) for a, b in [_pairs(known, s, w)]]
-            if found:
-                codes = np.concatenate(found)
-                codes, n = totals(codes, np.ones(len(codes), np.uint32))
+            for _, starts, words in _with_ends(batch["text"]):
+                before, after = _pairs(known, starts, words)
+                codes, n = totals(before * width + after, np.ones(len(after), np.uint32))
                 before, after = (codes // width).astype(np.uint32), (codes % width).astype(np.uint32)
                 yield pa.RecordBatch.from_pylist([*_packed(_bucket(before, after, buckets), {
                     "before": before, "after": after, "n": n.astype(np.uint32)})])
@@ -270,18 +269,18 @@ def text_scores(docs: DataFrame, train: Column, most_words: int = VOCABULARY) ->
         """Pairs that others know, with the texts they occur in."""
         known = Vocabulary(*shared.value[0])
         for batch in batches:
-            keys, rows = batch["key"].to_numpy(), []
+            keys = batch["key"].to_numpy()
             for first, starts, found in _with_ends(batch["text"]):
                 before, after = _pairs(known, starts, found)
                 text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
                 far = np.flatnonzero((before >= _CORE) | (after >= _CORE))
                 far = far[np.lexsort((after[far], before[far]))]
                 before, after, text = before[far].astype(np.uint32), after[far].astype(np.uint32), text[far]
+                rows = []
                 for row in _packed(_bucket(before, after, buckets), {"before": before, "after": after, "text": text}):
                     own, at = np.unique(np.frombuffer(row["text"], np.int64), return_inverse=True)
                     kind = np.uint16 if len(own) <= 1 << 16 else np.uint32
                     rows.append({**row, "text": at.astype(kind).tobytes(), "keys": keys[first + own].tobytes()})
-            if rows:
                 yield pa.RecordBatch.from_pylist(rows, pa.schema(
                     [("bucket", pa.int64()), *((x, pa.binary()) for x in ("before", "after", "text", "keys"))]))
 
@@ -293,7 +292,8 @@ def text_scores(docs: DataFrame, train: Column, most_words: int = VOCABULARY) ->
         order = np.argsort(codes)
         codes, n = codes[order], n[order]
         keys, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for row in events.to_pylist() if len(codes) else []:
+        for i in range(len(events) if len(codes) else 0):
+            row = events.slice(i, 1).to_pylist()[0]
             own = np.frombuffer(row["keys"], np.int64)
             text = np.frombuffer(row["text"], np.uint16 if len(own) <= 1 << 16 else np.uint32)
             before, after = (np.frombuffer(row[x], np.uint32).astype(np.int64) for x in ("before", "after"))
