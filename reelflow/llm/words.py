@@ -57,7 +57,7 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words_of(texts: pa.Array, word_bytes: np.ndarray, chunk_bytes: int = 1 << 22) -> Iterator[Words]:
+def words_of(texts: pa.Array, word_bytes: np.ndarray, chunk_bytes: int = 1 << 20) -> Iterator[Words]:
     """Hash the words of all texts, in chunks of whole texts of about ``chunk_bytes``."""
     data, offsets = utf8_bytes(texts)
     first = 0
