@@ -39,6 +39,15 @@ def hashed_terms(text: str | None) -> np.ndarray:
     return hashes
 
 
+def _places(known: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``terms`` stand in the sorted ``known``, and which of them do."""
+    if not len(known):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+    here = np.flatnonzero(known[at] == terms)
+    return at[here], here
+
+
 def _margin(model: Model, starts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log odds of documents and the sums of their terms' vectors; the terms of the i-th are
     ``at[starts[i]:starts[i + 1]]``."""
@@ -62,21 +71,20 @@ def train(term_lists: list[np.ndarray], labels: np.ndarray, max_terms: int = 20_
     n, ones = len(labels), int(labels.sum())
     if not 0 < ones < n:
         return Model(30.0 if ones else -30.0, np.zeros(0, np.uint32), np.zeros(0), np.zeros((0, rank)))
-    lengths = np.array([len(x) for x in term_lists])
-    docs, terms = np.repeat(np.arange(n), lengths), np.concatenate(term_lists)
-    known, at = np.unique(terms, return_inverse=True)
-    both, toxic = np.bincount(at), np.bincount(at, weights=labels[docs].astype(float))
+    known, both = np.unique(np.concatenate(term_lists), return_counts=True)
+    known, both = known[both >= 3], both[both >= 3]
+    found, counts = np.unique(np.concatenate([x for x, label in zip(term_lists, labels) if label]), return_counts=True)
+    toxic = np.zeros(len(known))
+    at, here = _places(known, found)
+    toxic[at] = counts[here]
     share = both / n
     apart = np.abs(toxic / ones - (both - toxic) / (n - ones)) / np.sqrt(
         np.maximum(share * (1 - share), 1e-9) * (1 / ones + 1 / (n - ones)))
-    apart[both < 3] = 0
     chosen = np.sort(np.argsort(-apart, kind="stable")[:max_terms])
     chosen = chosen[apart[chosen] > 3]
-    place = np.full(len(known), -1)
-    place[chosen] = np.arange(len(chosen))
-    used = place[at] >= 0
-    at, docs = place[at[used]], docs[used]
-    starts = np.searchsorted(docs, np.arange(n + 1))
+    lists = [_places(known[chosen], x)[0] for x in term_lists]
+    starts = np.concatenate(([0], np.cumsum([len(x) for x in lists])))
+    docs, at = np.repeat(np.arange(n), np.diff(starts)), np.concatenate(lists)
     rng = np.random.default_rng(seed)
     model = Model(0.0, known[chosen], np.zeros(len(chosen)), rng.normal(0, 0.01, (len(chosen), rank)))
     importance = np.where(labels == 1, n / (2 * ones), n / (2 * (n - ones)))
@@ -100,12 +108,7 @@ def train(term_lists: list[np.ndarray], labels: np.ndarray, max_terms: int = 20_
 
 def scores(model: Model, texts: list[str | None]) -> np.ndarray:
     """Probability of label 1 for each text; NULL and empty texts get that of no known term."""
-    found = []
-    for text in texts:
-        terms = hashed_terms(text)
-        at = np.searchsorted(model.terms, terms)
-        at[at == len(model.terms)] = 0
-        found.append(at[model.terms[at] == terms] if len(model.terms) else at[:0])
+    found = [_places(model.terms, hashed_terms(text))[0] for text in texts]
     starts = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int64)
     margin, _ = _margin(model, starts, np.concatenate([np.zeros(0, np.int64), *found]))
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
@@ -119,16 +122,17 @@ def fit(labelled: DataFrame, max_docs: int = 20_000) -> Model:
     """
     rows = labelled.select("text", F.col("label").cast("int").alias("label")).where("label is not null")
     n = rows.count()
-    part = F.pmod(F.xxhash64(F.lit("toxicity"), "text"), F.lit(1 << 20))
+    draw = F.xxhash64(F.lit("toxicity"), "text")
 
     def terms(texts: pa.Array) -> pa.Array:
         return pa.array([hashed_terms(x).tobytes() for x in texts.to_pylist()], pa.binary())
 
-    sample = (rows.where(part < int(min(1.0, max_docs / max(n, 1)) * (1 << 20)))
-              .select(arrow_udf(terms, "binary")("text").alias("terms"), "label").toArrow())
-    order = np.argsort([x.as_py() for x in sample["terms"]], kind="stable") if len(sample) else []
-    found = [np.frombuffer(sample["terms"][int(i)].as_py(), np.uint32) for i in order]
-    return train(found, sample["label"].to_numpy()[order] if len(sample) else np.zeros(0, int))
+    sample = (rows.where(F.pmod(draw, F.lit(1 << 20)) < int(min(1.0, max_docs / max(n, 1)) * (1 << 20)))
+              .select(arrow_udf(terms, "binary")("text").alias("terms"), "label", draw.alias("draw")).toArrow())
+    order = np.lexsort((sample["label"].to_numpy(), sample["draw"].to_numpy()))
+    terms_of = sample["terms"].combine_chunks()
+    found = [np.frombuffer(terms_of[int(i)].as_buffer(), np.uint32) for i in order]
+    return train(found, sample["label"].to_numpy()[order])
 
 
 def toxicity(text: Column, model: Model, spark) -> Column:
