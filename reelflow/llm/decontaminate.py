@@ -18,7 +18,7 @@ from pyspark.sql.functions import arrow_udf
 from reelflow.llm.words import ALNUM, words_of
 
 WINDOW = 10
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 2 << 20
 _MATCH = ("struct<n_words: bigint, n_hit: bigint, runs: array<bigint>, items: array<string>,"
           " longest: bigint, longest_at: bigint>")
 _NO_MATCH = {"n_words": 0, "n_hit": 0, "runs": [], "items": [], "longest": 0, "longest_at": None}
