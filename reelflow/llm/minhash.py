@@ -6,9 +6,10 @@ minima, of each of which the two lowest bits are kept. The similarity of two can
 from the bits that differ, corrected for those that agree by chance. Estimates far below the
 threshold are dropped, all others are checked on the whole sets.
 
-Candidates of one band value may be very many. They are not paired with each other: each is
-first compared with one of them, then members that are still apart from the rest with the one
-most like them, and only what is apart after that with all the rest.
+Candidates of one band value may be very many. They are not paired with each other: all are
+first compared with one of them, then with the one most like that, then with the one that is like
+most others, which in a group of edited copies is their common origin. Only what is apart after that
+is compared with all the rest.
 """
 
 from __future__ import annotations
@@ -123,7 +124,8 @@ def _class_components(docs: DataFrame, found: DataFrame, threshold: int) -> Data
     """(id, component) of all classes that are linked with others."""
     classes = stored(found.where("n_shingles > 0").select("set_id", "bands", "doc_id", "text_key")
                      .dropDuplicates(["set_id"]), "classes")
-    bands = classes.select(F.explode("bands").alias("band"), F.col("set_id").alias("id"))
+    bands = classes.select(F.col("set_id").alias("id"), "bands", F.posexplode("bands").alias("k", "band")).select(
+        "band", "id", F.slice("bands", 1, F.col("k")).alias("earlier"))
     shared = stored(bands.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n"))
                     .where("n > 1").drop("n"), "bands")
     members = stored(bands.join(joinable(shared), "band"), "members")
@@ -135,21 +137,31 @@ def _class_components(docs: DataFrame, found: DataFrame, threshold: int) -> Data
         F.col("d.text_key") == F.col("w.text_key"))).select("id", "text").dropDuplicates(["id"]), "texts")
 
     bits = stored(texts.select("id", signature(F.col("text")).alias("bits")), "signatures")
-    first = (members.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-             .join(bits.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a")
-             .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("bits_b")), "b")
-             .withColumn("like", estimate(F.col("bits_a"), F.col("bits_b"))))
     least = threshold / 100 - _MARGIN
-    links = _links(_most_like(first, least), texts, threshold)
+    first = _compared(members.select(F.col("id").alias("a"), F.col("centre").alias("b")), bits)
+    hubs = (members.select("band", F.col("id").alias("a"), F.col("centre").alias("b")).join(first, ["a", "b"])
+            .groupBy("band").agg(F.max(F.struct("like", "a")).alias("best")).select("band", F.col("best.a").alias("b")))
+    second = _compared(members.select("band", F.col("id").alias("a")).join(hubs, "band").select("a", "b"), bits)
+    tried = first.union(second)
+    likes = tried.where(F.col("like") >= threshold / 100).groupBy(F.col("b").alias("id")).agg(F.count("*").alias("n"))
+    hubs = (members.select("band", "id").join(likes, "id").groupBy("band").agg(F.max(F.struct("n", "id")).alias("best"))
+            .select("band", F.col("best.id").alias("b")))
+    third = _compared(members.select("band", F.col("id").alias("a")).join(hubs, "band").select("a", "b"), bits)
+    # Two links a document: the first tie it to the nearest of many hubs, the others tie these together.
+    chosen = _most_like(tried, least).union(_most_like(third, least)).distinct()
+    links = _links(chosen, texts, threshold)
     known = components(links)
-    for every in (False, True):
-        pairs = stored(_apart(members, bits, known, every, least), "apart")
-        more = _links(pairs, texts, threshold)
-        if more.isEmpty():
-            continue
-        links = known.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)
-        known = components(links)
-    return known
+    more = _links(stored(_apart(members, bits, known, least), "apart"), texts, threshold)
+    if more.isEmpty():
+        return known
+    return components(known.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+
+
+def _compared(pairs: DataFrame, bits: DataFrame) -> DataFrame:
+    """The distinct ``pairs`` (a, b) of different ids with their estimate as ``like``."""
+    left, right = (bits.select(F.col("id").alias(x), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+    return stored(pairs.where("a <> b").distinct().join(left, "a").join(right, "b").select(
+        "a", "b", estimate(F.col("bits_a"), F.col("bits_b")).alias("like")), "estimates")
 
 
 def _most_like(pairs: DataFrame, least: float) -> DataFrame:
@@ -158,24 +170,25 @@ def _most_like(pairs: DataFrame, least: float) -> DataFrame:
     return best.select("a", "best.b")
 
 
-def _apart(members: DataFrame, bits: DataFrame, known: DataFrame, every: bool, least: float) -> DataFrame:
-    """Candidates in different components: each member outside the largest component of its
-    band value with the one most like it in another component, or with ``every`` such one."""
-    placed = (members.select("band", "id").join(known, "id", "left").join(bits, "id")
-              .select("band", "id", F.coalesce("component", "id").alias("component"), "bits"))
+def _apart(members: DataFrame, bits: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """All candidates in different components whose estimate is at least ``least``.
+
+    In each band value, members outside its largest component are compared with all others. A pair
+    that shares several band values is taken at the first of them only.
+    """
+    placed = (members.select("band", "id", "earlier").join(known, "id", "left").join(bits, "id")
+              .select("band", "id", "earlier", F.coalesce("component", "id").alias("component"), "bits"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     main = (sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").select("band", F.col("main.component").alias("main")))
     open_bands = placed.join(main, "band")
-    left = open_bands.where("component <> main").select(
-        "band", F.col("id").alias("a"), F.col("component").alias("part_a"), F.col("bits").alias("bits_a"))
-    right = open_bands.select("band", F.col("id").alias("b"), F.col("component").alias("part_b"),
-                              F.col("bits").alias("bits_b"))
-    like = estimate(F.col("bits_a"), F.col("bits_b"))
-    pairs = left.join(right, "band").where((F.col("part_a") != F.col("part_b")) & (like >= least))
-    if every:
-        return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    return _most_like(pairs.withColumn("like", like), least)
+    left, right = (open_bands.select("band", F.col("id").alias(x), F.col("component").alias(f"part_{x}"),
+                                     F.col("bits").alias(f"bits_{x}"), F.col("earlier").alias(f"earlier_{x}"),
+                                     F.col("main").alias(f"main_{x}")) for x in "ab")
+    return left.where("part_a <> main_a").join(right, "band").where(
+        (F.col("part_a") != F.col("part_b")) & ((F.col("a") < F.col("b")) | (F.col("part_b") == F.col("main_b")))
+        & (estimate(F.col("bits_a"), F.col("bits_b")) >= least)
+        & ~F.arrays_overlap("earlier_a", "earlier_b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
