@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.functions.text import normal_tag
-from reelflow.operators.aggregates import top_k_per_group
+from reelflow.operators.aggregates import rank_within_key, top_k_per_group
 
 
 def normalised_tags(tags_feed: DataFrame, require_movie: bool = True) -> DataFrame:
@@ -51,10 +51,9 @@ def frequent_tags(tags: DataFrame, min_share: float = 0.005, tracked: int = 10_0
             .select(F.col("item").alias("tag"), F.col("count").alias("approx_rows")))
 
 
-def user_tag_profile(tags: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` tags each user gave most often, with the rows and movies of each (ties: tag
-    ascending). Repeated rows count; rows without a movie count as uses of the tag."""
-    uses = tags.where(F.col("userId").isNotNull()).groupBy("userId", "tag").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("movieId").alias("n_movies"))
-    return top_k_per_group(uses, "userId", [F.col("n_rows").desc(), F.col("tag").asc()],
-                           k, spread_by=["tag"]).select("userId", "tag", "n_rows", "n_movies", "position")
+def user_tag_profile(tags: DataFrame) -> DataFrame:
+    """Every tag of each user with its distinct movies and rows, repeats included, numbered from
+    the tag given to most movies on (ties: tag ascending). Rows without a movie don't count."""
+    uses = tags.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull()).groupBy("userId", "tag").agg(
+        F.count_distinct("movieId").alias("n_movies"), F.count(F.lit(1)).alias("n_rows"))
+    return rank_within_key(uses, "userId", [F.col("n_movies").desc(), F.col("tag").asc()], "position")

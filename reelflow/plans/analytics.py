@@ -215,9 +215,8 @@ def approx_top_tags(spark: SparkSession, data_dir: str, min_share: float = 0.005
 
 
 def user_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's five most used tags over all deliveries."""
-    tags = tg.normalised_tags(read_feed(spark, data_dir, TAGS_FEED), require_movie=False)
-    return tg.user_tag_profile(tags)
+    """All tags of each user over all deliveries, most used first."""
+    return tg.user_tag_profile(tg.normalised_tags(read_feed(spark, data_dir, TAGS_FEED)))
 
 
 # --- reference SQL -------------------------------------------------------------------

@@ -41,10 +41,13 @@ def test_means_keep_all_digits_of_a_rating(spark):
     assert {r[0]: str(r[1]) for r in round_to_decimal(ratings).collect()} == {1: "2.18", 2: "2.17"}
 
 
-def test_tags_a_user_gives_most(spark):
-    tags = spark.createDataFrame([(1, 1, "b"), (1, 2, "b"), (1, None, "a"), (1, 1, "c"), (2, 1, "a"), (None, 1, "a")],
-                                 "userId long, movieId long, tag string")
-    assert sorted(map(tuple, user_tag_profile(tags, 2).collect())) == [(1, "a", 1, 0, 2), (1, "b", 2, 2, 1), (2, "a", 1, 1, 1)]
+def test_all_tags_of_a_user_are_numbered(spark):
+    tags = spark.createDataFrame([(1, 1, "b"), (1, 2, "b"), (1, None, "a"), *[(1, 1, "c")] * 3, (2, 1, "a"), (None, 1, "a"),
+                                  *((3, 1, f"t{i:02}") for i in range(40))], "userId long, movieId long, tag string")
+    found = user_tag_profile(tags)
+    assert found.columns == ["userId", "tag", "n_movies", "n_rows", "position"]
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "b", 2, 2, 1), (1, "c", 1, 3, 2), (2, "a", 1, 1, 1), *((3, f"t{i:02}", 1, 1, i + 1) for i in range(40))]
 
 
 def test_inventory_shows_stopped_runs(spark, scratch):
