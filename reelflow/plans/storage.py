@@ -7,16 +7,20 @@ returns what it reads back, so the result reflects the stored files.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.operators.conform import MOVIES, RATINGS, conform
+from reelflow.operators.conform import MOVIES, RATINGS, TAGS, TableSpec, conform
 from reelflow.operators.genres import split_genres
+from reelflow.operators.merge import upsert
 from reelflow.operators.quality import quarantine
+from reelflow.plans.core import CONFORM_MOVIES_SQL, CONFORM_TAGS_SQL, CONFORMED_RATINGS_SQL
 from reelflow.sources.csv import read_csv_report, write_csv_report
 from reelflow.sources.feeds import (FIRST_DELTA_DATE, FULL_LOAD_DATE, MOVIES_FEED, RATINGS_FEED,
-                                    day, read_feed)
+                                    TAGS_FEED, day, read_feed)
 from reelflow.sources.fs import join, shared_work_dir
 from reelflow.sources.snapshots import SnapshotStore
 
@@ -80,22 +84,63 @@ def quarantine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).drop("day")
 
 
-def snapshot_inventory(spark: SparkSession, data_dir: str, target_date: dt.date = FULL_LOAD_DATE,
-                       batch_date: dt.date = FIRST_DELTA_DATE) -> DataFrame:
-    """Store the first two days' ratings and the first catalogue, then list every stored
+def store_deliveries(store: SnapshotStore, feed: DataFrame, spec: TableSpec) -> list[dt.date]:
+    """Store one snapshot of the table per delivery day of ``feed``: the first day's rows as they
+    are, then each day merged into the snapshot before it. Returns the days."""
+    days = [r[0] for r in feed.select("batch_date").distinct().orderBy("batch_date").collect()]
+    for before, d in zip([None, *days], days):
+        rows = conform(day(feed, d), spec)
+        if before:
+            rows = upsert(store.read(spec.name, before), rows, spec.keys, store.is_distinct(spec.name, before))
+        store.write(rows, spec.name, d, distinct=before is not None)
+    return days
+
+
+def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the merged snapshots of all delivery days of ratings, movies and tags, and in each
+    table a write of the day after that stops before it is complete; then list every stored
     snapshot with its row count and whether it is complete."""
-    t, b = _tb(spark, data_dir, target_date, batch_date)
     store = SnapshotStore(spark, shared_work_dir(spark, "snapshot_inventory"))
-    store.write(t, RATINGS.name, target_date)
-    store.write(b, RATINGS.name, batch_date)
-    store.write(conform(day(read_feed(spark, data_dir, MOVIES_FEED), target_date), MOVIES), MOVIES.name, target_date)
-    return store.inventory([RATINGS.name, MOVIES.name])
-
 
-SNAPSHOT_INVENTORY_SQL = """
-SELECT 'ratings' AS table_name, batch_date AS snapshot_date, TRUE AS complete, count(*) AS n_rows
-FROM ratings_feed WHERE batch_date IN (DATE '2026-02-28', DATE '2026-03-01') GROUP BY ALL
-UNION ALL SELECT 'movies', batch_date, TRUE, count(*) FROM movies_feed WHERE batch_date = DATE '2026-02-28' GROUP BY ALL"""
+    def fill(spec: TableSpec, name: str) -> None:
+        feed = read_feed(spark, data_dir, name)
+        days = store_deliveries(store, feed, spec)
+        if days:
+            (conform(day(feed, days[-1]), spec).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+             .parquet(store.staging_dir(spec.name, days[-1] + dt.timedelta(days=1))))
+
+    feeds = {RATINGS: RATINGS_FEED, MOVIES: MOVIES_FEED, TAGS: TAGS_FEED}
+    # The tables don't depend on each other, and a day's merge alone leaves most cores idle.
+    with ThreadPoolExecutor(len(feeds)) as pool:
+        list(pool.map(inheritable_thread_target(spark)(fill), feeds, feeds.values()))
+    return store.inventory([spec.name for spec in feeds])
+
+
+def _inventory_sql(table: str, keys: str, columns: str, conformed: str) -> str:
+    """Rows per snapshot date: a key's distinct rows count from their day until its next day, and
+    rows with a NULL key part from their first day on. The first snapshot keeps repeats."""
+    full_key = " AND ".join(f"{k} IS NOT NULL" for k in keys.split(", "))
+    return f"""
+SELECT '{table}' AS table_name, snapshot_date, n_rows IS NOT NULL AS complete, n_rows FROM (
+  WITH c AS ({conformed}),
+  days AS (SELECT batch_date, count(*) AS delivered FROM c GROUP BY 1),
+  keyed AS (SELECT {keys}, batch_date, count(*) AS n FROM (SELECT DISTINCT * FROM c WHERE {full_key}) GROUP BY ALL),
+  spans AS (SELECT batch_date, lead(batch_date) OVER (PARTITION BY {keys} ORDER BY batch_date) AS until, n FROM keyed),
+  loose AS (SELECT min(batch_date) AS batch_date FROM c WHERE NOT ({full_key}) GROUP BY {columns}),
+  steps AS (SELECT batch_date, n FROM spans UNION ALL SELECT until, -n FROM spans WHERE until IS NOT NULL
+            UNION ALL SELECT batch_date, 1 FROM loose UNION ALL SELECT batch_date, 0 FROM days),
+  sizes AS (SELECT batch_date, sum(sum(n)) OVER (ORDER BY batch_date) AS n FROM steps GROUP BY batch_date)
+  SELECT batch_date AS snapshot_date, CAST(CASE WHEN batch_date = (SELECT min(batch_date) FROM days)
+         THEN delivered ELSE n END AS BIGINT) AS n_rows FROM days JOIN sizes USING (batch_date)
+  UNION ALL SELECT CAST(max(batch_date) + INTERVAL 1 DAY AS DATE), NULL FROM days)"""
+
+
+SNAPSHOT_INVENTORY_SQL = " UNION ALL ".join([
+    _inventory_sql("ratings", "userId, movieId", 'userId, movieId, rating, "timestamp"', CONFORMED_RATINGS_SQL),
+    _inventory_sql("movies", "movieId", "movieId, title, genres",
+                   CONFORM_MOVIES_SQL.replace("genres FROM", "genres, batch_date FROM")),
+    _inventory_sql("tags", "movieId", 'userId, movieId, tag, "timestamp"',
+                   CONFORM_TAGS_SQL.replace("FROM tags_feed", ", batch_date FROM tags_feed"))])
 
 QUARANTINE_RATINGS_SQL = """
 SELECT * FROM (SELECT *, CASE

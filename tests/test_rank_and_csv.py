@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reelflow.operators.aggregates import rank_within_key, round_to_decimal
 from reelflow.operators.conform import MOVIES, RATINGS, TAGS
 from reelflow.operators.tags import user_tag_profile
+from reelflow.plans.storage import snapshot_inventory
 from reelflow.sources.csv import read_csv_delivery, read_csv_report, write_csv_report
 from reelflow.sources.snapshots import SnapshotStore
 
@@ -57,3 +58,20 @@ def test_inventory_shows_stopped_runs(spark, scratch):
         store.snapshot_dir(RATINGS.name, day + dt.timedelta(1)))
     assert sorted(map(tuple, store.inventory([RATINGS.name, MOVIES.name]).collect())) == [
         ("ratings", day, True, 3), ("ratings", day + dt.timedelta(1), False, None)]
+
+
+def test_inventory_lists_merged_snapshots_of_all_days(spark, scratch):
+    first = dt.date(2026, 3, 1)
+    days = [first + dt.timedelta(i) for i in range(4)]
+    ratings = [(1, 1, 4.0, 9, days[0])] * 2 + [(1, 1, 3.0, 9, days[1]), (None, 1, 3.0, 9, days[1]), (2, 1, 3.0, 9, days[2])]
+    spark.createDataFrame(ratings, "userId long, movieId long, rating double, timestamp long, batch_date date").write.parquet(
+        f"{scratch}/ratings_feed.parquet")
+    spark.createDataFrame([(1, "A", "B", days[0])], "movieId long, title string, genres string, batch_date date").write.parquet(
+        f"{scratch}/movies_feed.parquet")
+    spark.createDataFrame([(1, 1, "a", 9, days[0]), (1, 2, "a", 9, days[2])],
+                          "userId long, movieId long, tag string, timestamp long, batch_date date").write.parquet(
+        f"{scratch}/tags_feed.parquet")
+    assert sorted(map(tuple, snapshot_inventory(spark, scratch).collect())) == [
+        ("movies", days[0], True, 1), ("movies", days[1], False, None), ("ratings", days[0], True, 2),
+        ("ratings", days[1], True, 2), ("ratings", days[2], True, 3), ("ratings", days[3], False, None),
+        ("tags", days[0], True, 1), ("tags", days[2], True, 2), ("tags", days[3], False, None)]
