@@ -8,10 +8,10 @@ probabilities after h sum to one. Half a count is set aside after every context,
 was seen with frequent successors only still leaves something for others. (After a context that
 had every word of the vocabulary behind it, that half count is given to none.)
 
-The most frequent words (``Vocabulary``) are told apart in pairs. All others share one class there
-and get their part of its probability by their own counts, which stay in a table; words not met in
-training have half a count together. So the vocabulary and the backoff weights are bounded and go to
-every task, while pairs and rare words are looked up where their counts lie.
+Words not met in training have half a count together. All pairs are counted by their own words; how
+many words are known to all tasks changes the cost, not the model. The most frequent words
+(``Vocabulary``) have short numbers, and their probabilities and backoff weights go to every task.
+Those of all other words stay in tables, by the words' hashes, as do pairs with such a word.
 
 Scores are sums over the words of a text. A task first adds up what it knows itself, as if no pair
 had been seen, and sends pairs and rare words to their tables for the difference. Pairs of two very
@@ -25,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -49,7 +49,7 @@ class Vocabulary(NamedTuple):
     counts: np.ndarray
 
     def look_up(self, words: np.ndarray) -> np.ndarray:
-        """Numbers of words, 0 for those of the common class."""
+        """Numbers of words, 0 for those that are not frequent."""
         if not len(self.hashes):
             return np.zeros(len(words), np.int64)
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
@@ -71,6 +71,15 @@ def _pairs(vocabulary: Vocabulary, starts: np.ndarray, words: np.ndarray) -> tup
     return before, after
 
 
+def _rare_pairs(vocabulary: Vocabulary, starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the pairs with a word outside the vocabulary, and codes of both words: the number
+    of a frequent one, the hash of any other."""
+    before, after = _pairs(vocabulary, starts, words)
+    at = np.flatnonzero((before == 0) | (after == 0))
+    before, after, own = before[at], after[at], words.view(np.int64)
+    return at, np.where(before > 0, before, own[at - 1]), np.where(after > 0, after, own[at])
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts, ends included."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +122,8 @@ def _bucket(before: np.ndarray, after: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def count_pairs(docs: DataFrame, vocabulary: Vocabulary, buckets: int) -> DataFrame:
-    """Counts of all pairs, packed as arrays of numbers: (bucket, before, after, n, ones), with how
-    many pairs of the row were seen once, twice and so on."""
+    """Counts of all pairs of frequent words, packed as arrays of numbers: (bucket, before, after, n,
+    ones), with how many pairs of the row were seen once, twice and so on."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
     width = len(vocabulary.counts) + 1
 
@@ -129,10 +138,13 @@ def count_pairs(docs: DataFrame, vocabulary: Vocabulary, buckets: int) -> DataFr
         for batch in batches:
             for _, starts, words in _with_ends(batch["text"]):
                 before, after = _pairs(known, starts, words)
+                near = (before > 0) & (after > 0)
+                before, after = before[near], after[near]
                 codes, n = totals(before * width + after, np.ones(len(after), np.uint32))
                 before, after = (codes // width).astype(np.uint32), (codes % width).astype(np.uint32)
                 yield pa.RecordBatch.from_pylist([*_packed(_bucket(before, after, buckets), {
-                    "before": before, "after": after, "n": n.astype(np.uint32)})])
+                    "before": before, "after": after, "n": n.astype(np.uint32)})], pa.schema(
+                        [("bucket", pa.int64()), *((x, pa.binary()) for x in ("before", "after", "n"))]))
 
     def merge(rows: pa.Table) -> pa.Table:
         before, after, n = (_joined(rows[x], np.uint32) for x in ("before", "after", "n"))
@@ -150,6 +162,46 @@ def count_pairs(docs: DataFrame, vocabulary: Vocabulary, buckets: int) -> DataFr
         merge, "bucket long, before binary, after binary, n binary, ones array<bigint>")
 
 
+def count_rare_pairs(docs: DataFrame, vocabulary: Vocabulary, others: DataFrame) -> DataFrame:
+    """(before, after, n, single) for all pairs with a word of ``others`` (word, n), those outside the
+    vocabulary; ``single`` is the probability of the second word alone."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+    total = float(vocabulary.counts.sum()) + 0.5
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Vocabulary(*shared.value)
+        for batch in batches:
+            for _, starts, words in _with_ends(batch["text"]):
+                _, before, after = _rare_pairs(known, starts, words)
+                yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(after)], ["before", "after"])
+
+    # Pairs lie with their rare word, so that frequent ones overload no partition.
+    frequent = _is_frequent("after", vocabulary)
+    rows = (docs.select("text").mapInArrow(found, "before long, after long")
+            .withColumn("word", F.when(frequent, F.col("before")).otherwise(F.col("after"))).repartition("word")
+            .groupBy("word", "before", "after").agg(F.count("*").alias("n")))
+    own = others.select("word", F.col("n").alias("own"))
+    alone = _of_frequent(docs.sparkSession, vocabulary.counts.astype(np.float64), "after")
+    return rows.join(own, "word").select(
+        "before", "after", "n", (F.coalesce(alone, F.col("own").cast("double")) / total).alias("single"))
+
+
+def _is_frequent(code: str, vocabulary: Vocabulary) -> Column:
+    """Whether a code is a number, that of the begins included."""
+    return F.col(code).between(1, len(vocabulary.counts))
+
+
+def _of_frequent(spark: SparkSession, values: np.ndarray, code: str) -> Column:
+    """The value of a frequent word by its number, NULL for any other word."""
+    shared = spark.sparkContext.broadcast(values)
+
+    def look_up(codes: pa.Array) -> pa.Array:
+        codes = codes.to_numpy(zero_copy_only=False)
+        inside = (codes > 0) & (codes < len(shared.value))
+        return pa.array(shared.value[np.where(inside, codes, 0)], mask=~inside)
+    return arrow_udf(look_up, "double")(code)
+
+
 def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_py() for x in column), kind)
 
@@ -185,16 +237,30 @@ def _gain(model: Model, before: np.ndarray, after: np.ndarray, n: np.ndarray) ->
     return np.log10(_seen(model, before, n) / (model.backoff[before] * model.unigrams[after]))
 
 
-def backoff_model(pairs: DataFrame, vocabulary: Vocabulary, texts: int) -> Model:
-    """Model from a stored table of pair counts of ``texts`` texts."""
+def _discounted(factors: np.ndarray) -> Column:
+    return F.element_at(F.array(*map(F.lit, factors.tolist())), F.least("n", F.lit(_DISCOUNTED + 1)).cast("int") + 1) * F.col("n")
+
+
+def _backoff(seen, single, most=np.maximum):
+    """Backoff weight of a context from what its seen successors have after it and alone."""
+    return most(1 - seen, 1e-9) / most(1 - single, 1e-9)
+
+
+def backoff_model(pairs: DataFrame, rare: DataFrame, vocabulary: Vocabulary, texts: int) -> tuple[Model, DataFrame]:
+    """Model from stored tables of pair counts of ``texts`` texts, and (word, total, backoff) of the
+    contexts outside the vocabulary."""
     size = len(vocabulary.counts)
     ones = pairs.agg(*(F.coalesce(F.sum(F.col("ones")[i]), F.lit(0)) for i in range(_DISCOUNTED + 1))).first()
-    unigrams = (vocabulary.counts + np.concatenate(([0.5], np.zeros(size - 1)))) / (vocabulary.counts.sum() + 0.5)
-    # Every word but the ends is a context once; the ends are no context, the begins are.
-    end = vocabulary.look_up(END)[0]
+    others = rare.agg(*(F.count_if(F.col("n") == i + 1) for i in range(_DISCOUNTED + 1))).first()
+    unigrams = vocabulary.counts / (vocabulary.counts.sum() + 0.5)
+    # What tables know of other words is added there.
+    unigrams[0] = 1
+    # Every word is a context as often as it occurs, but for the ends, which are none.
     totals = np.append(vocabulary.counts, texts).astype(np.float64)
-    totals[end] -= texts
-    model = Model(unigrams, totals, np.ones(size + 1), discounts(list(ones)), np.zeros((_CORE, _CORE), np.float32))
+    model = Model(unigrams, totals, np.ones(size + 1), discounts([a + b for a, b in zip(ones, others)]),
+                  np.zeros((_CORE, _CORE), np.float32))
+    contexts = stored(rare.groupBy("before").agg(F.sum(_discounted(model.factors)).alias("seen"), F.sum("single").alias("single"),
+                                                 F.sum("n").alias("total")), "contexts")
     shared = pairs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def mass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,19 +283,40 @@ def backoff_model(pairs: DataFrame, vocabulary: Vocabulary, texts: int) -> Model
     columns = pairs.select("before", "after", "n")
     sums = (columns.mapInArrow(mass, "before long, seen double, single double").groupBy("before")
             .agg(F.sum("seen").alias("seen"), F.sum("single").alias("single")).toArrow())
-    at = sums["before"].to_numpy()
-    model.backoff[at] = np.maximum(1 - sums["seen"].to_numpy(), 1e-9) / np.maximum(1 - sums["single"].to_numpy(), 1e-9)
+    seen, single = np.zeros(size + 1), np.zeros(size + 1)
+    frequent_context = _is_frequent("before", vocabulary)
+    more = contexts.where(frequent_context).toArrow()
+    for part, total in ((sums, 1), (more, totals[more["before"].to_numpy()] + 0.5)):
+        seen[part["before"].to_numpy()] += part["seen"].to_numpy() / total
+        single[part["before"].to_numpy()] += part["single"].to_numpy()
+    model.backoff[:] = _backoff(seen, single)
     both = columns.mapInArrow(frequent, "before long, after long, n long").toArrow()
     before, after = both["before"].to_numpy(), both["after"].to_numpy()
     model.core[before, after] = _gain(model, before, after, both["n"].to_numpy())
-    return model
+    weight = _backoff(F.col("seen") / (F.col("total") + 0.5), F.col("single"), lambda x, least: F.greatest(x, F.lit(least)))
+    return model, contexts.where(~frequent_context).select(F.col("before").alias("word"), "total", weight.alias("backoff"))
+
+
+def rare_gains(rare: DataFrame, contexts: DataFrame, model: Model, vocabulary: Vocabulary) -> DataFrame:
+    """(pair, score): what seeing a pair with a rare word adds to the logarithm of its probability."""
+    frequent = _is_frequent("before", vocabulary)
+    known = rare.where(frequent).withColumn(
+        "weight", _of_frequent(rare.sparkSession, (model.totals + 0.5) * model.backoff, "before"))
+    others = rare.where(~frequent).join(
+        contexts.select(F.col("word").alias("before"), ((F.col("total") + 0.5) * F.col("backoff")).alias("weight")), "before")
+    return known.unionByName(others).select(
+        _pair().alias("pair"), F.log10(_discounted(model.factors) / (F.col("weight") * F.col("single"))).alias("score"))
+
+
+def _pair() -> Column:
+    return F.xxhash64("before", "after")
 
 
 def text_scores(docs: DataFrame, train: Column, most_words: int = VOCABULARY) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs`` (doc_id, text).
 
     The model learns from the rows where ``train`` holds. Tokens are the words of a text and its
-    end. ``n_known`` of them occur in training, which has ``train_tokens``. ``score`` is the log10
+    end. ``most_words`` frequent words are known to all tasks. ``n_known`` tokens occur in training, which has ``train_tokens``. ``score`` is the log10
     probability of the text under the model, ``base_score`` that under single words with half a
     count added to each and to one unknown word. NULL and empty texts consist of their end. Without
     any training row, all words are unknown.
@@ -241,8 +328,11 @@ def text_scores(docs: DataFrame, train: Column, most_words: int = VOCABULARY) ->
     texts = (words.where(F.col("word") == int(END.view(np.int64)[0])).first() or [0, 0])[1]
     vocabulary, least = frequent_words(words, most_words)
     buckets = max(_LEAST_BUCKETS, tokens // _PAIRS_PER_BUCKET)
+    others = words.where(F.col("n") < least)
     pairs = stored(count_pairs(training, vocabulary, buckets), "pairs")
-    shared = spark.sparkContext.broadcast((tuple(vocabulary), tuple(backoff_model(pairs, vocabulary, texts))))
+    rare_pairs = stored(count_rare_pairs(training, vocabulary, others), "rare-pairs")
+    trained, contexts = backoff_model(pairs, rare_pairs, vocabulary, texts)
+    shared = spark.sparkContext.broadcast((tuple(vocabulary), tuple(trained)))
     size = len(vocabulary.counts)
     log_all = float(np.log10(tokens + 0.5 * (distinct + 1)))
 
@@ -273,7 +363,7 @@ def text_scores(docs: DataFrame, train: Column, most_words: int = VOCABULARY) ->
             for first, starts, found in _with_ends(batch["text"]):
                 before, after = _pairs(known, starts, found)
                 text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-                far = np.flatnonzero((before >= _CORE) | (after >= _CORE))
+                far = np.flatnonzero(((before >= _CORE) | (after >= _CORE)) & (before > 0) & (after > 0))
                 far = far[np.lexsort((after[far], before[far]))]
                 before, after, text = before[far].astype(np.uint32), after[far].astype(np.uint32), text[far]
                 rows = []
@@ -314,6 +404,16 @@ def text_scores(docs: DataFrame, train: Column, most_words: int = VOCABULARY) ->
                 text = first + np.searchsorted(starts, far, "right") - 1
                 yield pa.RecordBatch.from_arrays([pa.array(keys[text]), pa.array(found[far].view(np.int64))], ["key", "word"])
 
+    def rare_sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs with words outside the vocabulary, with the texts they occur in."""
+        known = Vocabulary(*shared.value[0])
+        for batch in batches:
+            keys = batch["key"].to_numpy()
+            for first, starts, found in _with_ends(batch["text"]):
+                at, before, after = _rare_pairs(known, starts, found)
+                text = first + np.searchsorted(starts, at, "right") - 1
+                yield pa.RecordBatch.from_arrays([pa.array(keys[text]), pa.array(before), pa.array(after)], ["key", "before", "after"])
+
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     own = keyed.select("doc_id", arrow_udf(
         local, "struct<key: bigint, n_tokens: bigint, n_known: bigint, base: double, score: double>")("key", "text").alias("s"))
@@ -322,15 +422,19 @@ def text_scores(docs: DataFrame, train: Column, most_words: int = VOCABULARY) ->
     seen = (plain.mapInArrow(sent, "bucket long, before binary, after binary, text binary, keys binary")
             .groupBy("bucket").cogroup(pairs.select("bucket", "before", "after", "n").groupBy("bucket"))
             .applyInArrow(gains, "key long, score double"))
-    others = words.where(F.col("n") < least)
-    log_rare = float(np.log10(vocabulary.counts[0] + 0.5 * (distinct - size + 2)))
+    seen_rare = (plain.mapInArrow(rare_sent, "key long, before long, after long").select("key", _pair().alias("pair"))
+                 .join(rare_gains(rare_pairs, contexts, trained, vocabulary), "pair").select("key", "score"))
+    log_total = float(np.log10(tokens + 0.5))
     count = F.coalesce("n", F.lit(0))
+    single = F.log10(F.coalesce("n", F.lit(0.5))) - log_total
     unusual = (plain.mapInArrow(rare, "key long, word long").groupBy("key", "word").agg(F.count("*").alias("times"))
-               .join(others, "word", "left")
+               .join(others.join(contexts, "word", "left"), "word", "left")
                .select("key", F.when(count > 0, F.col("times")).otherwise(0).alias("n_known"),
                        (F.col("times") * (F.log10(count + 0.5) - log_all)).alias("base"),
-                       (F.col("times") * (F.log10(count + 0.5) - log_rare)).alias("score")))
-    parts = own.unionByName(seen, allowMissingColumns=True).unionByName(unusual, allowMissingColumns=True)
+                       (F.col("times") * (single + F.log10(F.coalesce("backoff", F.lit(1.0))))).alias("score")))
+    parts = own
+    for part in (seen, seen_rare, unusual):
+        parts = parts.unionByName(part, allowMissingColumns=True)
     # Rows with equal id and text have one key; each adds as much, so their sums are shared out.
     whole = parts.groupBy("key").agg(
         F.sum("rows").alias("rows"), F.max("doc").alias("doc"), *(F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base", "score")))

@@ -204,27 +204,16 @@ def test_repeated_passages_leave_all_but_the_first_document(spark):
         assert "".join(sentences(text)) == text
 
 
-def katz(train, size):
+def katz(train):
     """P(word | context) as a dictionary version of the model; contexts and words are strings."""
     tokens = [[*spaced(t), "</s>"] for t in train]
     single = collections.Counter(w for t in tokens for w in t)
-    steps = collections.Counter(int(math.log2(n) * 8) for n in single.values())
-    known, total = set(), 0
-    for step in sorted(steps, reverse=True):
-        total += steps[step]
-        if total > size:
-            break
-        known |= {w for w, n in single.items() if int(math.log2(n) * 8) == step}
-    rare = {w: n for w, n in single.items() if w not in known}
     n = sum(single.values())
 
-    def of(w):
-        return w if w in known else "<rare>"
-
-    def unigram(c):
-        return ((sum(rare.values()) + 0.5) if c == "<rare>" else single[c]) / (n + 0.5)
+    def unigram(w):
+        return (single[w] or 0.5) / (n + 0.5)
 
-    pairs = collections.Counter((a if a == "<s>" else of(a), of(b)) for t in tokens for a, b in zip(["<s>", *t], t))
+    pairs = collections.Counter((a, b) for t in tokens for a, b in zip(["<s>", *t], t))
     contexts = collections.Counter()
     for (a, _), m in pairs.items():
         contexts[a] += m
@@ -234,23 +223,20 @@ def katz(train, size):
         return factors[min(pairs[a, b], 6)] * pairs[a, b] / (contexts[a] + 0.5)
 
     def probability(a, w):
-        a, b = a if a == "<s>" else of(a), of(w)
         after = [y for x, y in pairs if x == a]
-        p = seen(a, b) if (a, b) in pairs else unigram(b) * (1 - sum(seen(a, y) for y in after)) / (1 - sum(map(unigram, after)))
-        return p if b != "<rare>" else p * (rare.get(w, 0) + 0.5) / (sum(rare.values()) + 0.5 * (len(rare) + 1))
+        return seen(a, w) if (a, w) in pairs else unigram(w) * (1 - sum(seen(a, y) for y in after)) / (1 - sum(map(unigram, after)))
 
     return single, probability
 
 
-@pytest.mark.parametrize("size", [1000, 6])
+@pytest.mark.parametrize("size", [1000, 6, 0])
 def test_katz_scores_equal_a_dictionary_version(spark, size):
     rng = random.Random(8)
     texts = [" ".join(f"w{int(rng.expovariate(0.15))}" for _ in range(rng.randint(0, 25))) for _ in range(60)]
     rows = [*enumerate(texts), *ODD]
-    single, probability = katz([t for i, t in rows if i is None or i % 3], size)
+    single, probability = katz([t for i, t in rows if i is None or i % 3])
     n = sum(single.values())
-    # With few words in the vocabulary, some contexts have all of them behind them.
-    for context in ("<s>", "w20", "never") if size > 6 else ():
+    for context in ("<s>", "w20", "never"):
         assert sum(probability(context, w) for w in [*single, "unknown word"]) == pytest.approx(1)
     expected = []
     for doc_id, text in rows:
