@@ -4,7 +4,9 @@ A page is split into blocks of text, each with the path of tags from the root do
 length and punctuation are added up per path. Article text comes as much text, with punctuation, on
 few paths; menus and notices come as short pieces on others. Each path's ratio is smoothed with
 those of the paths around it, so that a title or a short paragraph inside an article counts with
-the article, and the paths of the densest region above a threshold are kept.
+the article, and so does all below the element that holds most of the text, such as the cells of its
+tables. The paths of the densest region above a threshold are kept. Class names that tell of parts
+beside the article lower a path's ratio; they don't remove the element that holds the whole page.
 """
 
 from __future__ import annotations
@@ -28,9 +30,9 @@ _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fo
     progress q ruby rb rp rt s samp small span strike strong sub sup time tt u var""".split())
 # Elements that end an open element of the same group, as their end tags may be left out.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-# Words in class, id or role that name parts beside the article.
+# Words in class, id or role that name parts beside the article; "has-sidebar" names what is around one.
 _BESIDE = re.compile(
-    r"(?<![a-z])(?:nav(?:bar|igation)?|menu|breadcrumbs?|site-?header|page-?header|masthead|banner|footer|side-?bar|aside|"
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:nav(?:bar|igation)?|menu|breadcrumbs?|site-?header|page-?header|masthead|banner|footer|side-?bar|aside|"
     r"complementary|contentinfo|search|ads?|advert(?:s|isements?|ising)?|sponsor(?:ed|s)?|promo(?:tion)?s?|cookies?|consent|"
     r"header|notice|alert|popup|modal|overlay|subscribe|newsletter|sign-?up|login|share|sharing|social|related|recommend(?:ed|ations)?|"
     r"comments?(?:-?(?:list|section|area|thread))?|disqus|replies|respond|hidden|pagination|pager|toolbar|widgets?)(?![a-z])")
@@ -40,34 +42,46 @@ _MARKS = re.compile(r"[.,;:!?、。，！？]")
 _SPACE = re.compile(r"\s+")
 # Levels above a path that it is smoothed with, and the share of the best ratio that a path needs.
 _AROUND, _LEAST_SHARE = 2, 0.2
+# What a part beside the article keeps of its ratio, and the share of all text that no such part has.
+_LOWERED, _WHOLE = 0.1, 0.9
 
 
 class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
     linked: int
+    # Lengths of the paths of elements around it that seem to stand beside the article.
+    beside: tuple[int, ...] = ()
 
 
 def _names(attributes: str) -> list[str]:
     return [x.strip("\"'").lower().replace("_", "-") for x in _NAMES.findall(attributes)] if attributes else []
 
 
-def _beside(tag: str, attributes: str, names: list[str], within: bool) -> bool:
-    """Whether an element holds something else than the article it stands in or beside."""
+_PLAIN = ("html", "body", "article", "main", "h1", "h2", "h3")
+
+
+def _skipped(tag: str, attributes: str, within: bool) -> bool:
+    """Whether an element is no text of the page. A form outside an article may be around it."""
     if tag in _SKIPPED:
-        return tag != "header" or not within
-    if tag in ("html", "body", "article", "main", "h1", "h2", "h3") or not attributes:
-        return False
-    parts = {m[0] for x in names for m in _BESIDE.finditer(x)}
-    return bool(parts - {"header"} if within else parts) or bool(_HIDDEN.search(attributes))
+        return within if tag == "form" else tag != "header" or not within
+    return tag not in _PLAIN and bool(attributes) and bool(_HIDDEN.search(attributes))
+
+
+def _beside(tag: str, names: list[str], within: bool) -> bool:
+    """Whether an element seems to hold something else than the article it stands in or beside."""
+    if tag == "form":
+        return True
+    parts = {m[0] for x in names for m in _BESIDE.finditer(x)} if tag not in _PLAIN else set()
+    return bool(parts - {"header"} if within else parts)
 
 
 def blocks(page: str) -> list[Block]:
     """Blocks of text outside skipped elements, in page order. A header inside an article
     belongs to it; an element left open ends with the element around it."""
     found: list[Block] = []
-    # Open elements: tag, name in the path, and whether they are skipped.
-    stack: list[tuple[str, str, bool]] = []
+    # Open elements: tag, name in the path, whether they are skipped and seem to be beside the article.
+    stack: list[tuple[str, str, bool, bool]] = []
     pieces: list[str] = []
     linked = links = 0
     at, size = 0, len(page)
@@ -76,7 +90,8 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = _SPACE.sub(" ", "".join(pieces)).strip()
         if text:
-            found.append(Block(tuple(x[1] for x in stack if x[0] not in _INLINE), text, linked))
+            around = [x for x in stack if x[0] not in _INLINE]
+            found.append(Block(tuple(x[1] for x in around), text, linked, tuple(i for i, x in enumerate(around, 1) if x[3])))
         pieces.clear()
         linked = 0
 
@@ -126,9 +141,11 @@ def blocks(page: str) -> list[Block]:
                 links -= sum(x[0] == "a" for x in stack[open_at:])
                 del stack[open_at:]
         names = _names(match[3])
-        skipped = bool(stack and stack[-1][2]) or _beside(tag, match[3], names, any(x[0] == "article" for x in stack))
+        within = any(x[0] == "article" for x in stack)
+        skipped = bool(stack and stack[-1][2]) or _skipped(tag, match[3], within) or (
+            tag in _INLINE and _beside(tag, names, within))
         links += tag == "a"
-        stack.append((tag, ".".join([tag, *names]), skipped))
+        stack.append((tag, ".".join([tag, *names]), skipped, not skipped and _beside(tag, names, within)))
     flush()
     return found
 
@@ -138,6 +155,7 @@ def main_text(page: str | None) -> str:
     parts = blocks(page or "")
     parts = [b for b in parts if any(x.partition(".")[0] in ("article", "main") for x in b.path)] or parts
     sums: dict[tuple[str, ...], list[int]] = {}
+    beside = {b.path: b.beside for b in parts}
     for b in parts:
         own = sums.setdefault(b.path, [0, 0, 0])
         for i, value in enumerate((len(b.text) - min(b.linked, len(b.text)), len(_MARKS.findall(b.text)), 1)):
@@ -151,6 +169,19 @@ def main_text(page: str | None) -> str:
     # Smoothed with the best path below the same parent, and half as much below the one above.
     smooth = {path: max([ratio, *(below.get(path[:-up], 0.0) / 2 ** (up - 1) for up in range(1, _AROUND + 1))])
               for path, ratio in ratios.items()}
+    held: dict[tuple[str, ...], int] = {}
+    for path, (text, _, _) in sums.items():
+        for depth in range(len(path)):
+            held[path[:depth]] = held.get(path[:depth], 0) + text
+    total = sum(text for text, _, _ in sums.values())
+    # The lowest element with most of the text; all below it counts with the best path there.
+    content = max((path for path, text in held.items() if 2 * text > total), key=len, default=None)
+    if content is not None:
+        inside = [path for path in smooth if path[:len(content)] == content]
+        best = max(ratios[path] for path in inside)
+        smooth |= {path: max(smooth[path], best / 2) for path in inside}
+    for path, depths in beside.items():
+        smooth[path] *= _LOWERED ** sum(held.get(path[:depth], 0) <= _WHOLE * total for depth in depths)
     least = _LEAST_SHARE * max(smooth.values(), default=0.0)
     return "\n".join(b.text for b in parts if smooth[b.path] >= least)
 

@@ -33,6 +33,9 @@ def test_empty_archives(spark, scratch):
     assert read_archives(spark, scratch).count() == 0
 
 
+LONG = "A long paragraph, with many words in it, that goes on and on. " * 5 + "End."
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("plain &amp;amp; text", "plain &amp; text"),
     ("<title>T</title><nav>Menu, with. marks!</nav><article><header><h1>Head</h1></header><p>One,\n two.<br>x<p>Three"
@@ -41,6 +44,9 @@ def test_empty_archives(spark, scratch):
      " It goes on, and on.</p><p>Short.</p></div><div class='cookie-notice'>We use cookies, you know.</div></body>",
      "A long text, with marks. It goes on, and on.\nShort."),
     ("<p>a <b>bold<p>next</b> 1 < 2 <!-- no --> <script>var t='</p>';</script>end", "a bold\nnext 1 < 2 end"),
+    *((f"<body>{a}<article><p>{LONG}</p><table><tr><td>Cell<td>7</table><ul><li>One<ul><li>Two</ul></ul></article>{b}",
+       f"{LONG}\nCell\n7\nOne\nTwo") for a, b in (("", ""), ("<div class='content has-sidebar'>", "</div>"), ("<form>", "</form>"))),
+    (f"<form id=f><div class=menu>Home, more</div><div class='widget-page'><p>{LONG}</p></div></form>", LONG),
     ("<article><form><input value='x'>name</form><aside>ad</aside></article>", ""),
 ])
 def test_main_text(page, text):
