@@ -16,7 +16,7 @@ from reelflow.llm.decontaminate import benchmark_matches, decontaminate
 from reelflow.llm.katz import discounts, text_scores
 from reelflow.llm.minhash import drop_near_duplicates, near_duplicates
 from reelflow.llm.mixing import mix
-from reelflow.llm.spans import drop_repeated_spans, sentences
+from reelflow.llm.spans import drop_repeated_spans, pieces, sentences
 from reelflow.llm.token_store import build_index, find, look_up, read_shards, read_tokenizer, write_shards
 from reelflow.llm.toxicity import fit, scores
 
@@ -202,6 +202,27 @@ def test_repeated_passages_leave_all_but_the_first_document(spark):
     assert sum(r[1] for r in found) == 6
     for text in ("a. b! c?\n\nd 2.0 e...", "", "\n\n x", "no end", ". . ."):
         assert "".join(sentences(text)) == text
+    for text in (" a b " * 30 + "\n\n c. d", "\n " + "x\x1cy " * 20):
+        assert "".join(pieces(text)[0]) == text
+
+
+def test_repeated_passages_within_sentences_are_found(spark):
+    rng = random.Random(11)
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+
+    passages = [words(51) for _ in range(40)]
+    whole = f"{words(60)}. {words(9)}. One more. The end."
+    first = [(i, f"{words(i)} {p} {words(20)}.") for i, p in enumerate(passages)] + [(90, whole)]
+    again = [(100 + i, f"{words(30)} {p} {words(i)}.") for i, p in enumerate(passages)] + [(190, whole)]
+    found = {r.doc_id: r.text for r in drop_repeated_spans(spark.createDataFrame(first + again, "doc_id long, text string")).collect()}
+    assert all(found[i] == text for i, text in first)
+    assert found[190] == ""
+    for i, passage in enumerate(passages):
+        left, own = found[100 + i].rstrip(".").split(), again[i][1].rstrip(".").split()
+        assert sum(w in left for w in passage.split()) <= 30
+        assert [w for w in own if w not in passage.split()] == [w for w in left if w not in passage.split()]
 
 
 def katz(train):
