@@ -12,15 +12,17 @@ from reelflow.llm.extract import extract_text
 from reelflow.llm.katz import text_scores
 from reelflow.llm.minhash import near_duplicates
 from reelflow.llm.mixing import mix
+from reelflow.llm.ngram_join import ngram_groups
 from reelflow.llm.spans import drop_repeated_spans
 from reelflow.llm.storage import joinable, stored, work_folder
+from reelflow.llm.token_spans import aligned, link_strength
 from reelflow.llm.token_store import read_shards, read_tokenizer, write_shards
 from reelflow.llm.topk import search, whole_vectors
 from reelflow.llm.toxicity import Model, fit, toxicity
 from reelflow.llm.warc import read_archives, write_archives
 
 FOLDS = 5
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -141,3 +143,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = text_scores(docs, fold("doc_id") != 1)
     return scores.select("doc_id", (fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def ngram_join_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by at least 85% of their four-word shingles, by group."""
+    return ngram_groups(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how usual their links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokens = aligned(F.col("text"), f"{folder}/{TOKENIZER}", f"{folder}/{PIECES}")
+    found = table(spark, data_dir, "documents").select("doc_id", tokens.alias("t")).select(
+        "doc_id", "t.n_a", "t.n_b", "t.n_groups", F.when(F.col("t.groups") == "", "").otherwise(F.sha2("t.groups", 256)).alias("groups_sha256"),
+        "t.pairs", "t.times", F.monotonically_increasing_id().alias("key"))
+    found = stored(found, "token-links")
+    numbers = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return found.join(link_strength(found.select("key", "pairs", "times")), "key", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", *numbers, "groups_sha256")
