@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+DAY = "_day"
+
+
 def key_list(keys: str | Sequence[str]) -> list[str]:
     """A key given as one column name or several, as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
@@ -92,3 +95,13 @@ def upsert(target: DataFrame, batch: DataFrame, keys: str | Sequence[str],
     kept = retained.where(full_key)
     null_key = retained.where(~full_key)
     return union_rows(kept, distinct_rows(union_rows(null_key, batch)))
+
+
+def newest_rows(deliveries: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """The stored table after upserting all ``deliveries`` (rows with their ``_day``) in date
+    order: each key's distinct rows of its newest day, and all rows with a NULL key part."""
+    ks = key_list(keys)
+    keyed = deliveries.where(all_keys_present(ks))
+    newest = keyed.groupBy(*ks).agg(F.max(DAY).alias("_newest"))
+    current = keyed.join(newest, ks).where(F.col(DAY) == F.col("_newest")).select(*deliveries.columns)
+    return current.unionByName(deliveries.where(~all_keys_present(ks))).distinct()

@@ -7,6 +7,7 @@ returns what it reads back, so the result reflects the stored files.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -62,18 +63,29 @@ def csv_report_sink(spark: SparkSession, data_dir: str,
     return read_csv_report(spark, path, MOVIES)
 
 
+QUARANTINED = "userId bigint, movieId bigint, rating double, timestamp bigint, batch_date date, reason string, day date"
+
+
 def conform_with_quarantine(feed: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the failing raw ratings rows with their reason to ``quarantine_path`` (Parquet,
     one folder per delivery day) and return the conformed clean rows, ready for the merge.
 
-    A rerun replaces the folders of the days it has bad rows for, so no row is there twice.
+    A rerun replaces the folders of all days in ``feed``, so no row is there twice, and a
+    corrected delivery takes its old bad rows away. For that, a day without bad rows has one row
+    without a reason, which ``read_quarantine`` leaves out.
     """
     bad, clean = quarantine(feed)
-    (bad.withColumn("day", F.col("batch_date")).write.mode("overwrite").partitionBy("day")
-     .option("partitionOverwriteMode", "dynamic").parquet(quarantine_path))
+    days = feed.select("batch_date").distinct().join(bad.select("batch_date"), "batch_date", "left_anti")
+    (bad.unionByName(days, allowMissingColumns=True).withColumn("day", F.col("batch_date"))
+     .write.mode("overwrite").partitionBy("day").option("partitionOverwriteMode", "dynamic").parquet(quarantine_path))
     return conform(clean, RATINGS)
 
 
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """All quarantined rows with their reason; none if every delivery was clean."""
+    return spark.read.schema(QUARANTINED).parquet(quarantine_path).where("reason is not null").drop("day")
+
+
 def quarantine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every raw ratings row; bad rows go to the quarantine table with the first
     failing check as reason, and the clean rows are conformed and stored beside it. Returns
@@ -81,7 +93,7 @@ def quarantine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     work = shared_work_dir(spark, "quarantine_ratings")
     path = join(work, "ratings_quarantine")
     conform_with_quarantine(read_feed(spark, data_dir, RATINGS_FEED), path).write.parquet(join(work, RATINGS.name))
-    return spark.read.parquet(path).drop("day")
+    return read_quarantine(spark, path)
 
 
 def store_deliveries(store: SnapshotStore, feed: DataFrame, spec: TableSpec) -> list[dt.date]:
@@ -96,23 +108,31 @@ def store_deliveries(store: SnapshotStore, feed: DataFrame, spec: TableSpec) ->
     return days
 
 
+def store_all(store: SnapshotStore, feeds: dict[TableSpec, DataFrame],
+              then: Callable[[SnapshotStore, DataFrame, TableSpec, dt.date], None] | None = None) -> None:
+    """Store the merged snapshots of all delivery days of several feeds at once, as a day's merge
+    alone leaves most cores idle. ``then`` follows with each feed, its spec and its last day."""
+    def fill(spec: TableSpec, feed: DataFrame) -> None:
+        days = store_deliveries(store, feed, spec)
+        if days and then:
+            then(store, feed, spec, days[-1])
+    with ThreadPoolExecutor(len(feeds)) as pool:
+        list(pool.map(inheritable_thread_target(store.spark)(fill), feeds, feeds.values()))
+
+
+def stopped_write(store: SnapshotStore, feed: DataFrame, spec: TableSpec, last: dt.date) -> None:
+    """A write of the day after ``last`` that stops before it is complete."""
+    (conform(day(feed, last), spec).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(store.staging_dir(spec.name, last + dt.timedelta(days=1))))
+
+
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the merged snapshots of all delivery days of ratings, movies and tags, and in each
     table a write of the day after that stops before it is complete; then list every stored
     snapshot with its row count and whether it is complete."""
     store = SnapshotStore(spark, shared_work_dir(spark, "snapshot_inventory"))
-
-    def fill(spec: TableSpec, name: str) -> None:
-        feed = read_feed(spark, data_dir, name)
-        days = store_deliveries(store, feed, spec)
-        if days:
-            (conform(day(feed, days[-1]), spec).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-             .parquet(store.staging_dir(spec.name, days[-1] + dt.timedelta(days=1))))
-
-    feeds = {RATINGS: RATINGS_FEED, MOVIES: MOVIES_FEED, TAGS: TAGS_FEED}
-    # The tables don't depend on each other, and a day's merge alone leaves most cores idle.
-    with ThreadPoolExecutor(len(feeds)) as pool:
-        list(pool.map(inheritable_thread_target(spark)(fill), feeds, feeds.values()))
+    feeds = {spec: read_feed(spark, data_dir, name) for spec, name in ((RATINGS, RATINGS_FEED), (MOVIES, MOVIES_FEED), (TAGS, TAGS_FEED))}
+    store_all(store, feeds, stopped_write)
     return store.inventory([spec.name for spec in feeds])
 
 

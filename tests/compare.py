@@ -35,6 +35,8 @@ def _norm(v, digits: int):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from reelflow.operators.quality import quarantine
-from reelflow.plans.storage import conform_with_quarantine
+from reelflow.plans.storage import conform_with_quarantine, quarantine_ratings, read_quarantine
 
 FEED = "userId long, movieId long, rating double, timestamp long, batch_date date"
 DAY = dt.date(2026, 3, 1)
@@ -39,3 +39,16 @@ def test_clean_rows_are_conformed_and_bad_rows_stored(spark, scratch):
     conform_with_quarantine(df, path)
     stored = spark.read.parquet(path).select(*df.columns)
     assert sorted(map(repr, map(tuple, stored.collect()))) == sorted(repr(r) for r, reason in ROWS if reason)
+
+
+def test_a_corrected_delivery_takes_its_bad_rows_away(spark, scratch):
+    path, clean = f"{scratch}/quarantine", [r for r, reason in ROWS if reason is None]
+    conform_with_quarantine(spark.createDataFrame([r for r, _ in ROWS], FEED), path)
+    assert read_quarantine(spark, path).count() == len(ROWS) - 1
+    conform_with_quarantine(spark.createDataFrame(clean, FEED), path)
+    assert read_quarantine(spark, path).collect() == []
+
+
+def test_a_feed_without_bad_rows_has_an_empty_quarantine(spark, scratch):
+    spark.createDataFrame([r for r, reason in ROWS if reason is None], FEED).write.parquet(f"{scratch}/ratings_feed.parquet")
+    assert quarantine_ratings(spark, scratch).collect() == []
