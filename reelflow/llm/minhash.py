@@ -24,7 +24,7 @@ from pyspark.sql.functions import arrow_udf
 
 from reelflow.llm.components import components
 from reelflow.llm.storage import joinable, stored
-from reelflow.llm.words import SPACED, mix, words_of
+from reelflow.llm.words import SPACED, in_slices, mix, words_of
 
 SHINGLE = 5
 THRESHOLD = 75
@@ -80,7 +80,7 @@ def features(text: Column) -> Column:
             rows = minima.reshape(len(minima), -1, _ROWS) * (mix(np.arange(1, _ROWS + 1, dtype=np.uint64)) | np.uint64(1))
             bands[full[some]] = mix(rows.sum(axis=2) + np.arange(_BANDED // _ROWS, dtype=np.uint64)).view(np.int64)
         return pa.StructArray.from_arrays([pa.array(sizes), pa.array(ids), _lists(bands)], fields=list(_FEATURES))
-    return arrow_udf(of, "struct<n_shingles: bigint, set_id: bigint, bands: array<bigint>>")(text)
+    return arrow_udf(in_slices(of), "struct<n_shingles: bigint, set_id: bigint, bands: array<bigint>>")(text)
 
 
 def signature(text: Column) -> Column:
@@ -91,7 +91,7 @@ def signature(text: Column) -> Column:
             bits[some] = np.concatenate([np.packbits((minima >> np.uint64(k)).astype(np.uint8) & 1, axis=1).view(np.int64)
                                          for k in range(_BITS)], axis=1)
         return _lists(bits)
-    return arrow_udf(of, "array<bigint>")(text)
+    return arrow_udf(in_slices(of), "array<bigint>")(text)
 
 
 def estimate(a: Column, b: Column) -> Column:
@@ -110,7 +110,7 @@ def _similar(threshold: int):
             both = len(np.intersect1d(a, b, assume_unique=True))
             out.append(bool(both) and 100 * both >= threshold * (len(a) + len(b) - both))
         return pa.array(out, pa.bool_())
-    return arrow_udf(check, "boolean")
+    return arrow_udf(in_slices(check), "boolean")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:

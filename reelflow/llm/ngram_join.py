@@ -24,12 +24,12 @@ from pyspark.sql.functions import arrow_udf
 
 from reelflow.llm.components import components
 from reelflow.llm.storage import joinable, stored
-from reelflow.llm.words import SPACED, mix, words_of
+from reelflow.llm.words import SPACED, in_slices, mix, words_of
 
 SHINGLE = 4
 THRESHOLD = 85
 _ORDERS = mix(np.arange(71, 73, dtype=np.uint64))
-_BUCKET_SHINGLES, _AT_ONCE = 3_000_000, 1_000_000
+_BUCKET_SHINGLES, _AT_ONCE = 1_500_000, 400_000
 _PART = "bucket bigint, ids binary, sizes binary, known binary, single binary, common binary"
 
 
@@ -91,7 +91,7 @@ def set_features(text: Column, size: int) -> Column:
         ids = np.concatenate(ids)
         return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes), pa.int64()), _binary(ids), pa.array(
             np.ascontiguousarray(ids[:, 0]).view(np.int64))], names=["n", "set_id", "id"])
-    return arrow_udf(of, "struct<n: bigint, set_id: binary, id: bigint>")(text)
+    return arrow_udf(in_slices(of), "struct<n: bigint, set_id: binary, id: bigint>")(text)
 
 
 def _spread(runs: np.ndarray, bounds: np.ndarray, buckets: int) -> Iterator[tuple]:
@@ -175,7 +175,7 @@ def _whole_sets(docs: DataFrame, size: int, threshold: int) -> DataFrame:
         arrays = [pa.ListArray.from_arrays(pa.array(np.cumsum(n).astype(np.int32)), pa.array(np.concatenate(x).view(np.int64)))
                   for n, x in zip(sizes, lists)]
         return pa.StructArray.from_arrays([_binary(np.concatenate(ids)), *arrays], names=["set_id", "runs", "first_1", "first_2"])
-    found = arrow_udf(of, "struct<set_id: binary, runs: array<bigint>, first_1: array<bigint>, first_2: array<bigint>>")
+    found = arrow_udf(in_slices(of), "struct<set_id: binary, runs: array<bigint>, first_1: array<bigint>, first_2: array<bigint>>")
     return docs.select(found("text").alias("s")).select("s.*").withColumn("n", F.size("runs"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from reelflow.llm.storage import stored
+from reelflow.llm.words import in_slices
 
 SENTENCES, WORDS = 2, 8
 # Sentences of more words are cut, once at least in so many words. A run with such pieces needs more words.
@@ -114,7 +115,7 @@ def drop_repeated_spans(docs: DataFrame, least: int = SENTENCES, words: int = WO
 
     key = F.xxhash64("text").alias("text_key")
     found = stored(docs.select("doc_id", key, arrow_udf(
-        hashed, "struct<n_sentences: int, spans: array<struct<span: bigint, start: int, sentences: int>>>")("text").alias("s"))
+        in_slices(hashed), "struct<n_sentences: int, spans: array<struct<span: bigint, start: int, sentences: int>>>")("text").alias("s"))
         .select("doc_id", "text_key", "s.*"), "spans")
     runs = found.select("doc_id", "text_key", F.inline("spans"))
     place = F.struct("doc_id", "text_key", "start")
@@ -127,4 +128,4 @@ def drop_repeated_spans(docs: DataFrame, least: int = SENTENCES, words: int = WO
     sizes = F.size(F.coalesce("removed", F.array().cast("array<int>"))).cast("long")
     return (texts.join(removed, F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (
                 F.col("d.text_key") == F.col("r.text_key")), "left")
-            .select("d.doc_id", sizes.alias("n_removed"), arrow_udf(rest, "string")("text", "removed").alias("text")))
+            .select("d.doc_id", sizes.alias("n_removed"), arrow_udf(in_slices(rest), "string")("text", "removed").alias("text")))

@@ -98,6 +98,7 @@ def spelling_variants(words: DataFrame, times: int = 2) -> DataFrame:
     first in code-point order) if it is at least ``times`` as frequent as the word, else NULL, and
     ``form_n`` its count. ``root`` is where the forms lead in the end; the word itself without one.
     """
+    words = stored(words.select("word", "n"), "words")
     best = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     found = stored(words.join(best, "word", "left").select(

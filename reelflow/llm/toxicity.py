@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from reelflow.llm.words import in_slices
+
 STEM = 5
 # A-Z become a-z; other ASCII characters than letters and digits become spaces.
 _CLEAN = {c: chr(c).lower() if chr(c).isalnum() else " " for c in range(128)}
@@ -128,7 +130,7 @@ def fit(labelled: DataFrame, max_docs: int = 20_000) -> Model:
         return pa.array([hashed_terms(x).tobytes() for x in texts.to_pylist()], pa.binary())
 
     sample = (rows.where(F.pmod(draw, F.lit(1 << 20)) < int(min(1.0, max_docs / max(n, 1)) * (1 << 20)))
-              .select(arrow_udf(terms, "binary")("text").alias("terms"), "label", draw.alias("draw")).toArrow())
+              .select(arrow_udf(in_slices(terms), "binary")("text").alias("terms"), "label", draw.alias("draw")).toArrow())
     order = np.lexsort((sample["label"].to_numpy(), sample["draw"].to_numpy()))
     terms_of = sample["terms"].combine_chunks()
     found = [np.frombuffer(terms_of[int(i)].as_buffer(), np.uint32) for i in order]
@@ -142,4 +144,4 @@ def toxicity(text: Column, model: Model, spark) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(scores(Model(*shared.value), texts.to_pylist()), pa.float64())
 
-    return arrow_udf(score, "double")(text)
+    return arrow_udf(in_slices(score), "double")(text)

@@ -7,7 +7,8 @@ treat A-Z as a-z. A NULL or empty text has no words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -89,3 +90,12 @@ def _hash_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) ->
     back[0] = 1
     np.multiply.accumulate(back, out=back)
     return np.searchsorted(starts, bounds), mix((sums[ends] - sums[starts]) * back[starts])
+
+
+def in_slices(of: Callable[..., pa.Array], rows: int = 500) -> Callable[..., pa.Array]:
+    """``of`` applied to some rows of a batch at a time, so that what it needs in between is small."""
+    @wraps(of)
+    def whole(*columns: pa.Array) -> pa.Array:
+        parts = [of(*(c.slice(i, rows) for c in columns)) for i in range(0, len(columns[0]), rows)]
+        return pa.concat_arrays(parts) if parts else of(*columns)
+    return whole
