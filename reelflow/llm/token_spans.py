@@ -28,13 +28,12 @@ from pyspark.sql.functions import arrow_udf
 from reelflow.llm.encoding import _byte_letters
 from reelflow.llm.storage import stored
 
-_CACHED = 250_000
+_CACHED, _TEXTS = 120_000, 250
 # White space as both tokenizers see it; Python alone adds U+001C to U+001F.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]+[\S\x1c-\x1f]*")
 _NONE = np.zeros(0, np.int64)
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>$")
-_FIELDS = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "groups": pa.string(),
-           "pairs": pa.list_(pa.int64()), "times": pa.list_(pa.int32())}
+_NAMES = ["n_a", "n_b", "n_groups", "groups", "pairs", "times"]
 _TYPE = "struct<n_a: bigint, n_b: bigint, n_groups: bigint, groups: string, pairs: array<bigint>, times: array<int>>"
 
 
@@ -148,13 +147,12 @@ def aligned(text: Column, tokenizer_file: str, piece_file: str) -> Column:
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = Aligner(tokenizer_json, piece_model)
         for texts in batches:
-            parts = []
-            for start in range(0, len(texts), 250):
-                n_a, n_b, n_groups, groups, pairs, times = zip(*aligner.align(texts.slice(start, 250).to_pylist()))
-                parts.append(pa.StructArray.from_arrays(
+            # Groups are longer than the texts, so they leave a few texts at a time.
+            for start in range(0, len(texts), _TEXTS):
+                n_a, n_b, n_groups, groups, pairs, times = zip(*aligner.align(texts.slice(start, _TEXTS).to_pylist()))
+                yield pa.StructArray.from_arrays(
                     [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(n_groups, pa.int64()),
-                     pa.array(groups, pa.string()), _lists(pairs, pa.int64()), _lists(times, pa.int32())], names=list(_FIELDS)))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(_FIELDS.items())))
+                     pa.array(groups, pa.string()), _lists(pairs, pa.int64()), _lists(times, pa.int32())], names=_NAMES)
     return arrow_udf(of, _TYPE)(text)
 
 
