@@ -76,7 +76,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     signed = words.select("word", "n", F.explode(signatures(F.col("word"))).alias("signature"))
     pairs = signed.join(signed.select("signature", F.col("word").alias("near"), F.col("n").alias("near_n")), "signature").where(
-        (F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+        (F.col("word") < F.col("near")) & (F.abs(F.length("word") - F.length("near")) <= 1)
+        & (F.levenshtein("word", "near", 1) == 1))
     pairs = stored(pairs.select("word", "n", "near", "near_n").distinct(), "near-words")
     return pairs.union(pairs.select("near", "near_n", "word", "n"))
 
