@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from enum import IntEnum
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,12 +31,18 @@ _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fo
     progress q ruby rb rp rt s samp small span strike strong sub sup time tt u var""".split())
 # Elements that end an open element of the same group, as their end tags may be left out.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-# Words in class, id or role that name parts beside the article; "has-sidebar" names what is around one.
-_BESIDE = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:nav(?:bar|igation)?|menu|breadcrumbs?|site-?header|page-?header|masthead|banner|footer|side-?bar|aside|"
-    r"complementary|contentinfo|search|ads?|advert(?:s|isements?|ising)?|sponsor(?:ed|s)?|promo(?:tion)?s?|cookies?|consent|"
-    r"header|notice|alert|popup|modal|overlay|subscribe|newsletter|sign-?up|login|share|sharing|social|related|recommend(?:ed|ations)?|"
-    r"comments?(?:-?(?:list|section|area|thread))?|disqus|replies|respond|hidden|pagination|pager|toolbar|widgets?)(?![a-z])")
+# Last words of names in class, id or role. The first kind names parts beside the article; the second
+# may also name parts of it, and so may names with any of these words before another, like "share-prices".
+_BESIDE = frozenset("""nav navbar navigation menu breadcrumb breadcrumbs siteheader pageheader masthead banner footer sidebar aside
+    complementary contentinfo ad ads advert adverts advertisement advertisements advertising sponsor sponsors sponsored promo
+    promos cookie cookies consent notice popup modal subscribe newsletter signup login comment comments commentlist disqus
+    replies respond pagination pager toolbar""".split())
+_MAYBE = frozenset("""header search promotion promotions alert overlay share sharing social related recommend recommended
+    recommendations hidden widget widgets""".split())
+# Words that say how a part is laid out, not what it holds; and those before what stands around an element.
+_LAYOUT = frozenset("""area bar block body bottom box buttons col column container content group inner item items left links list
+    outer panel post posts right row section slot text thread top unit wrap wrapper""".split())
+_AROUND_IT = frozenset(("has", "with", "no"))
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 _MARKS = re.compile(r"[.,;:!?、。，！？]")
@@ -44,14 +51,16 @@ _SPACE = re.compile(r"\s+")
 _AROUND, _LEAST_SHARE = 2, 0.2
 # What a part beside the article keeps of its ratio, and the share of all text that no such part has.
 _LOWERED, _WHOLE = 0.1, 0.9
+# Blocks of so many characters outside links are those of an article, whatever other blocks have.
+_LONG = 200
 
 
 class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
     linked: int
-    # Lengths of the paths of elements around it that seem to stand beside the article.
-    beside: tuple[int, ...] = ()
+    # Elements around it that may stand beside the article: lengths of their paths, and whether they surely do.
+    beside: tuple[tuple[int, bool], ...] = ()
 
 
 def _names(attributes: str) -> list[str]:
@@ -68,20 +77,35 @@ def _skipped(tag: str, attributes: str, within: bool) -> bool:
     return tag not in _PLAIN and bool(attributes) and bool(_HIDDEN.search(attributes))
 
 
-def _beside(tag: str, names: list[str], within: bool) -> bool:
-    """Whether an element seems to hold something else than the article it stands in or beside."""
+class Place(IntEnum):
+    """What the names of an element say of where it stands: ``MAYBE`` if a name has a listed word before
+    another one, ``LIKELY`` and ``BESIDE`` if it ends with one."""
+
+    INSIDE, MAYBE, LIKELY, BESIDE = range(4)
+
+
+def _place(tag: str, names: list[str], within: bool) -> Place:
+    """Where an element seems to stand. A header within an article belongs to it."""
     if tag == "form":
-        return True
-    parts = {m[0] for x in names for m in _BESIDE.finditer(x)} if tag not in _PLAIN else set()
-    return bool(parts - {"header"} if within else parts)
+        return Place.BESIDE
+    found = Place.INSIDE
+    for name in " ".join(names).split() if tag not in _PLAIN else ():
+        name = name.replace("side-bar", "sidebar").replace("sign-up", "signup")
+        name = name.replace("site-header", "siteheader").replace("page-header", "pageheader")
+        words = [x for x in re.split(r"[^a-z]+", name) if x and x not in _LAYOUT]
+        if not words or words[0] in _AROUND_IT or within and words[-1] == "header":
+            continue
+        found = max(found, Place.BESIDE if words[-1] in _BESIDE else Place.LIKELY if words[-1] in _MAYBE else
+                    Place.MAYBE if not _BESIDE.isdisjoint(words) or not _MAYBE.isdisjoint(words) else Place.INSIDE)
+    return found
 
 
 def blocks(page: str) -> list[Block]:
     """Blocks of text outside skipped elements, in page order. A header inside an article
     belongs to it; an element left open ends with the element around it."""
     found: list[Block] = []
-    # Open elements: tag, name in the path, whether they are skipped and seem to be beside the article.
-    stack: list[tuple[str, str, bool, bool]] = []
+    # Open elements: tag, name in the path, whether they are skipped, and where they seem to stand.
+    stack: list[tuple[str, str, bool, Place]] = []
     pieces: list[str] = []
     linked = links = 0
     at, size = 0, len(page)
@@ -91,7 +115,8 @@ def blocks(page: str) -> list[Block]:
         text = _SPACE.sub(" ", "".join(pieces)).strip()
         if text:
             around = [x for x in stack if x[0] not in _INLINE]
-            found.append(Block(tuple(x[1] for x in around), text, linked, tuple(i for i, x in enumerate(around, 1) if x[3])))
+            beside = tuple((i, x[3] == Place.BESIDE) for i, x in enumerate(around, 1) if x[3])
+            found.append(Block(tuple(x[1] for x in around), text, linked, beside))
         pieces.clear()
         linked = 0
 
@@ -142,10 +167,11 @@ def blocks(page: str) -> list[Block]:
                 del stack[open_at:]
         names = _names(match[3])
         within = any(x[0] == "article" for x in stack)
+        place = _place(tag, names, within)
         skipped = bool(stack and stack[-1][2]) or _skipped(tag, match[3], within) or (
-            tag in _INLINE and _beside(tag, names, within))
+            tag in _INLINE and place >= Place.LIKELY)
         links += tag == "a"
-        stack.append((tag, ".".join([tag, *names]), skipped, not skipped and _beside(tag, names, within)))
+        stack.append((tag, ".".join([tag, *names]), skipped, place))
     flush()
     return found
 
@@ -169,19 +195,31 @@ def main_text(page: str | None) -> str:
     # Smoothed with the best path below the same parent, and half as much below the one above.
     smooth = {path: max([ratio, *(below.get(path[:-up], 0.0) / 2 ** (up - 1) for up in range(1, _AROUND + 1))])
               for path, ratio in ratios.items()}
+    # Text below each element, and the sum of its squared lengths.
     held: dict[tuple[str, ...], int] = {}
-    for path, (text, _, _) in sums.items():
-        for depth in range(len(path)):
-            held[path[:depth]] = held.get(path[:depth], 0) + text
-    total = sum(text for text, _, _ in sums.values())
+    squares: dict[tuple[str, ...], int] = {}
+    for b in parts:
+        text = len(b.text) - min(b.linked, len(b.text))
+        for depth in range(len(b.path) + 1):
+            held[b.path[:depth]] = held.get(b.path[:depth], 0) + text
+            squares[b.path[:depth]] = squares.get(b.path[:depth], 0) + text * text
+    total = held.get((), 0)
+
+    def typical(path: tuple[str, ...]) -> float:
+        """Length of the block that a character below an element is in, on average."""
+        return squares[path] / max(held[path], 1)
+
+    def lowered(path: tuple[str, ...], surely: bool) -> bool:
+        return held[path] <= _WHOLE * total and (surely or typical(path) < min(typical(()) / 2, _LONG))
+
     # The lowest element with most of the text; all below it counts with the best path there.
-    content = max((path for path, text in held.items() if 2 * text > total), key=len, default=None)
+    content = max((path[:-1] for path, text in held.items() if path and 2 * held[path[:-1]] > total), key=len, default=None)
     if content is not None:
         inside = [path for path in smooth if path[:len(content)] == content]
         best = max(ratios[path] for path in inside)
         smooth |= {path: max(smooth[path], best / 2) for path in inside}
     for path, depths in beside.items():
-        smooth[path] *= _LOWERED ** sum(held.get(path[:depth], 0) <= _WHOLE * total for depth in depths)
+        smooth[path] *= _LOWERED ** sum(lowered(path[:depth], surely) for depth, surely in depths)
     least = _LEAST_SHARE * max(smooth.values(), default=0.0)
     return "\n".join(b.text for b in parts if smooth[b.path] >= least)
 

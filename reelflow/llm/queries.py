@@ -105,6 +105,7 @@ def revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
 
     Of equal payloads of at least ``least_bytes``, the page with the smallest id is the response
     and the others revisit it. Pages without an id revisit one that has an id, if there is any.
+    Repeated rows of that page are responses like it, each with the record id of the page.
     """
     pages = pages.withColumn("payload_digest", F.sha2("payload", 256))
     first = joinable(stored(pages.where(F.length("payload") >= least_bytes).groupBy("payload_digest")

@@ -19,6 +19,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -46,7 +47,7 @@ HEADERS = {
 SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", payload_bytes long, payload binary"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEAD_BYTES, _SPLIT_BYTES, _BATCH_BYTES = 4096, 64 << 20, 8 << 20
-_MANIFEST = "_archives.json"
+_MANIFEST = "_archives-"
 
 
 def _line(value: str) -> str:
@@ -56,14 +57,15 @@ def _line(value: str) -> str:
 
 def record(row: dict) -> bytes:
     """One record. A revisit keeps the HTTP headers of its payload, with the length, but not the
-    payload itself."""
+    payload itself. Without a ``warc_date``, the record is dated now."""
     payload = row["payload"] or b""
     digest = row.get("payload_digest") or hashlib.sha256(payload).hexdigest()
     http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     revisit = row["record_type"] == "revisit"
     block = http if revisit else http + payload
-    values = {**row, "payload_digest": f"sha256:{digest}",
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    values = {**row, "payload_digest": f"sha256:{digest}", "warc_date": row.get("warc_date") or now,
               "record_id": f"<{row.get('record_id') or uuid.uuid4().urn}>",
               "refers_to": f"<{row['refers_to']}>" if row.get("refers_to") else None}
     lines = ["WARC/1.1", *(f"{header}: {_line(values[name])}" for name, header in HEADERS.items() if values.get(name))]
@@ -94,8 +96,8 @@ class _Written(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """One archive per task. The list of archives is written when all tasks are done, and names the
-    files of the attempts that counted."""
+    """One archive per task. Each job writes a list of its archives when all tasks are done, which names
+    the files of the attempts that counted. A folder holds the archives of all its lists."""
 
     def __init__(self, folder: str, level: int):
         self.folder, self.level = folder, level
@@ -120,7 +122,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
         store, root = open_store(self.folder)
         store.create_dir(root, recursive=True)
-        with store.open_output_stream(f"{root}/{_MANIFEST}") as out:
+        with store.open_output_stream(f"{root}/{_MANIFEST}{uuid.uuid4().hex}.json") as out:
             out.write(json.dumps([f for m in messages if m for f in m.files]).encode())
 
 
@@ -150,12 +152,12 @@ class WarcReader(DataSourceReader):
         from pyarrow import fs
 
         store, root = open_store(self.folder)
-        if store.get_file_info(f"{root}/{_MANIFEST}").type == fs.FileType.File:
-            with store.open_input_stream(f"{root}/{_MANIFEST}") as file:
-                files = json.loads(file.read())
-        else:
-            files = [{"path": x.path, "splits": [0, x.size]} for x in store.get_file_info(fs.FileSelector(root))
-                     if x.path.endswith(".warc.gz")]
+        found = store.get_file_info(fs.FileSelector(root))
+        lists = [x.path for x in found if x.base_name.startswith(_MANIFEST)]
+        files = [] if lists else [{"path": x.path, "splits": [0, x.size]} for x in found if x.path.endswith(".warc.gz")]
+        for path in lists:
+            with store.open_input_stream(path) as file:
+                files += json.loads(file.read())
         return [_Part(f["path"], a, b) for f in files for a, b in zip(f["splits"], f["splits"][1:])] or [_Part("", 0, 0)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:

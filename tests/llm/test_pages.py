@@ -1,6 +1,7 @@
 """Archives, text extraction and vector search on small made-up rows."""
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
@@ -53,6 +54,35 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("name, stays", [
+    *((x, True) for x in ("social-history", "related-work", "share-prices", "search-results", "hidden-gems", "alert", "intro")),
+    *((x, False) for x in ("comments", "reader-comments", "menu", "cookie-notice", "google-ads", "sidebar left")),
+])
+def test_class_names_drop_no_article_text(name, stays):
+    page = f"<article><p>{LONG}</p><section class='{name}'><h2>Head</h2><p>{LONG}</p></section></article>"
+    assert main_text(page) == (f"{LONG}\nHead\n{LONG}" if stays else LONG)
+
+
+@pytest.mark.parametrize("name", ["social", "related-posts", "share", "search", "alert", "widget"])
+def test_short_parts_beside_the_article_go(name):
+    beside = f"<div class='{name}'><p>Tell your friends.</p><a href=x>One of many other articles, with a long title</a></div>"
+    assert main_text(f"<body><div><p>{LONG}</p><p>{LONG}</p></div>{beside}</body>") == f"{LONG}\n{LONG}"
+
+
+def test_later_archives_join_the_earlier_ones(spark, scratch):
+    for page_id in (1, 2):
+        write_archives(revisits(spark.createDataFrame([(page_id, "u", b"x")], "page_id long, url string, payload binary")), scratch)
+    found = read_archives(spark, scratch).collect()
+    assert sorted(r.record_id for r in found) == ["urn:page:1", "urn:page:2"]
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", r.warc_date) for r in found)
+
+
+def test_equal_rows_become_one_response(spark):
+    rows = [(1, "u", b"x" * 100)] * 3 + [(2, "v", b"x" * 100)]
+    found = revisits(spark.createDataFrame(rows, "page_id long, url string, payload binary")).collect()
+    assert sorted((r.record_id, r.record_type) for r in found) == [("urn:page:1", "response")] * 3 + [("urn:page:2", "revisit")]
+
+
 def test_search_equals_all_products(spark):
     rng = np.random.default_rng(9)
     vectors = np.where(rng.random((300, 12)) < 0.5, 0, rng.normal(0, 0.1, (300, 12)))
