@@ -98,3 +98,17 @@ class TextEncoder:
                 yield self._starts[first] + b"".join(map(self._words.__getitem__, rest))
             except _Irregular:
                 yield self._whole(text)
+
+
+def warm_encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder of this process, which knows the words of earlier tasks.
+
+    Tasks get this package's code by value, so each has its own copy of this module. The encoder is
+    kept with the ``tokenizers`` module, of which a process has only one.
+    """
+    import tokenizers
+
+    last = getattr(tokenizers, "warm_encoder", None)
+    if last is None or last[0] != tokenizer_json:
+        last = tokenizers.warm_encoder = tokenizer_json, TextEncoder(tokenizer_json)
+    return last[1]

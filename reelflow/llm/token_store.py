@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelflow.llm.encoding import TextEncoder
+from reelflow.llm.encoding import warm_encoder
 from reelflow.llm.storage import open_store
 from reelflow.llm.words import mix
 
@@ -99,7 +99,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_json: str) -> DataFrame
         store, root = open_store(folder)
         store.create_dir(root, recursive=True)
         path = f"{root}/shard-{task.partitionId():06d}-{task.taskAttemptId()}.ids"
-        encoder, keys, lengths = TextEncoder(tokenizer_json), [], []
+        encoder, keys, lengths = warm_encoder(tokenizer_json), [], []
         end, width = np.array([END_ID], encoder.dtype).tobytes(), encoder.dtype.itemsize
         with store.open_output_stream(path) as out:
             for batch in batches:
