@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,21 +25,53 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
+def _contracted(edges: np.ndarray) -> pa.RecordBatch:
+    """Edges from each node to the smallest one that ``edges``, two rows of numbers, connect it with."""
+    nodes, at = np.unique(edges, return_inverse=True)
+    a, b = at.reshape(2, -1)
+    least, before = np.arange(len(nodes)), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        both = np.minimum(least[a], least[b])
+        np.minimum.at(least, before[a], both)
+        np.minimum.at(least, before[b], both)
+        least = least[least]
+    moved = least != np.arange(len(nodes))
+    return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[least[moved]])], ["a", "b"])
+
+
+def _open(edges: DataFrame) -> bool:
+    """Whether any node is linked to two smaller ones, or to a smaller and a larger one."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    sums = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not sums.where("up > 0 and up + down > 1").isEmpty()
+
+
+def components(edges: DataFrame, at_once: int = 1_000_000) -> DataFrame:
     """(id, component) for every node of ``edges`` (a, b), a stored table of two numbers.
 
-    ``component`` is the smallest id that can be reached. Each round turns the graph into
-    flatter stars (large-star and small-star steps) until nothing changes; no task ever holds a
-    component, and a node with many neighbours is reduced before it is shuffled.
+    ``component`` is the smallest id that can be reached. Tasks first contract the edges that they
+    read, about ``at_once`` each. As long as components lie in several of these parts, rounds of
+    large-star and small-star steps bring them together, so no task needs all edges of a component,
+    and a node with many neighbours is reduced before it is shuffled.
     """
-    mark = F.struct(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")))
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    before = None
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some, size = [], 0
+        for batch in batches:
+            some.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+            size += len(batch)
+            if size >= 2 * at_once:
+                yield _contracted(np.concatenate(some, axis=1))
+                some, size = [], 0
+        if size:
+            yield _contracted(np.concatenate(some, axis=1))
+
     while True:
-        edges = stored(_star(_star(edges, True), False), "components")
-        now = edges.agg(mark).first()[0]
-        if now == before or not now[0]:
+        parts = edges.count() // at_once + 1
+        edges = stored(edges.where("a <> b").coalesce(parts).mapInArrow(contract, "a long, b long"), "components")
+        if not _open(edges):
             break
-        before = now
+        edges = stored(_star(_star(edges, True), False), "stars")
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())

@@ -176,12 +176,12 @@ def _apart(members: DataFrame, bits: DataFrame, known: DataFrame, least: float)
     In each band value, members outside its largest component are compared with all others. A pair
     that shares several band values is taken at the first of them only.
     """
-    placed = (members.select("band", "id", "earlier").join(known, "id", "left").join(bits, "id")
-              .select("band", "id", "earlier", F.coalesce("component", "id").alias("component"), "bits"))
+    placed = stored(members.select("band", "id", "earlier").join(known, "id", "left").select(
+        "band", "id", "earlier", F.coalesce("component", "id").alias("component")), "placed")
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = (sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-            .where("parts > 1").select("band", F.col("main.component").alias("main")))
-    open_bands = placed.join(main, "band")
+    main = stored(sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+                  .where("parts > 1").select("band", F.col("main.component").alias("main")), "open-bands")
+    open_bands = stored(placed.join(joinable(main), "band").join(bits, "id"), "open-members")
     left, right = (open_bands.select("band", F.col("id").alias(x), F.col("component").alias(f"part_{x}"),
                                      F.col("bits").alias(f"bits_{x}"), F.col("earlier").alias(f"earlier_{x}"),
                                      F.col("main").alias(f"main_{x}")) for x in "ab")

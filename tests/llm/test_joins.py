@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-
+from reelflow.llm.components import components
 from reelflow.llm.ngram_join import ngram_groups
 from reelflow.llm.queries import tokenizer_alignment
 from reelflow.llm.spelling import near_words, spelling_variants, word_counts
@@ -63,6 +63,22 @@ def test_ngram_groups_equal_all_pairs(spark, seed):
     assert collections.Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute_force_groups(rows)
 
 
+@pytest.mark.parametrize("at_once", [25, 1000])
+def test_components_equal_a_search(spark, at_once):
+    rng = random.Random(12)
+    chain = list(range(1000, 1040))
+    rng.shuffle(chain)
+    edges = [*zip(chain, chain[1:]), *((rng.randrange(90), rng.randrange(90)) for _ in range(50)), (5000, 5000), (-3, 7), (-3, 7)]
+    least = {x: x for e in edges for x in e if e[0] != e[1]}
+    for _ in least:
+        for a, b in edges:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    table = spark.createDataFrame(edges, "a long, b long").repartition(3)
+    assert sorted(tuple(r) for r in components(table, at_once).collect()) == sorted(least.items())
+    assert components(table.limit(0), at_once).count() == 0
+
+
 def test_ngram_groups_of_no_documents(spark):
     assert ngram_groups(spark.createDataFrame([], DOCS)).collect() == []
 
