@@ -29,6 +29,8 @@ from reelflow.llm.words import SPACED, in_slices, mix, words_of
 SHINGLE = 5
 THRESHOLD = 75
 _BANDED, _ROWS, _SIGNED, _BITS = 128, 4, 1024, 2
+# Texts that a task works on at a time.
+_BATCH = 1000
 # Four standard errors of the estimate.
 _MARGIN = 0.065
 _FACTORS = mix(np.arange(1, _SIGNED + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -117,7 +119,7 @@ def _links(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
     """Those of ``pairs`` (a, b) that reach the threshold on the whole texts."""
     left, right = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     return stored(pairs.join(left, "a").join(right, "b").where(_similar(threshold)("text_a", "text_b"))
-                  .select("a", "b"), "links")
+                  .select("a", "b"), "links", _BATCH)
 
 
 def _class_components(docs: DataFrame, found: DataFrame, threshold: int) -> DataFrame:
@@ -136,7 +138,7 @@ def _class_components(docs: DataFrame, found: DataFrame, threshold: int) -> Data
     texts = stored(texts.join(chosen, F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (
         F.col("d.text_key") == F.col("w.text_key"))).select("id", "text").dropDuplicates(["id"]), "texts")
 
-    bits = stored(texts.select("id", signature(F.col("text")).alias("bits")), "signatures")
+    bits = stored(texts.select("id", signature(F.col("text")).alias("bits")), "signatures", _BATCH)
     least = threshold / 100 - _MARGIN
     first = _compared(members.select(F.col("id").alias("a"), F.col("centre").alias("b")), bits)
     hubs = (members.select("band", F.col("id").alias("a"), F.col("centre").alias("b")).join(first, ["a", "b"])
@@ -201,7 +203,7 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     ``text_key`` is ``xxhash64(text)``.
     """
     found = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), features(F.col("text")).alias("f"))
-                   .select("doc_id", "text_key", "f.*"), "features")
+                   .select("doc_id", "text_key", "f.*"), "features", _BATCH)
     known = _class_components(docs, found, threshold)
     classes = found.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     placed = classes.join(known, classes["set_id"] == known["id"], "left").select(

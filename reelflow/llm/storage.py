@@ -25,12 +25,25 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back, so that later jobs
-    neither compute it again nor depend on the executors that did."""
-    path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    neither compute it again nor depend on the executors that did.
+
+    Python functions in ``df`` get ``batch_rows`` rows at a time, if given, which bounds the memory that
+    long texts take on both sides.
+    """
+    spark, path = df.sparkSession, work_folder(df.sparkSession, name)
+    before = spark.conf.get(_BATCH_ROWS)
+    try:
+        if batch_rows:
+            spark.conf.set(_BATCH_ROWS, batch_rows)
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_ROWS, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def joinable(df: DataFrame, max_rows: int = 200_000) -> DataFrame:

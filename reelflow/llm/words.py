@@ -93,9 +93,13 @@ def _hash_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) ->
 
 
 def in_slices(of: Callable[..., pa.Array], rows: int = 500) -> Callable[..., pa.Array]:
-    """``of`` applied to some rows of a batch at a time, so that what it needs in between is small."""
+    """``of`` applied to some rows of a batch at a time, so that what it needs in between is small.
+    What Arrow keeps of it goes back to the system, as the process lives on after its task."""
     @wraps(of)
     def whole(*columns: pa.Array) -> pa.Array:
         parts = [of(*(c.slice(i, rows) for c in columns)) for i in range(0, len(columns[0]), rows)]
-        return pa.concat_arrays(parts) if parts else of(*columns)
+        found = pa.concat_arrays(parts) if parts else of(*columns)
+        parts.clear()
+        pa.default_memory_pool().release_unused()
+        return found
     return whole
