@@ -69,16 +69,23 @@ def signatures(word: Column) -> Column:
     return arrow_udf(of, "array<bigint>")(word)
 
 
+def _near_pairs(words: DataFrame) -> DataFrame:
+    """Each pair of words one edit apart once. Spark takes the signed words for as small as the file of
+    the words, so the join is told to sort them instead of sending them all to the driver."""
+    signed = words.select("word", "n", F.explode(signatures(F.col("word"))).alias("signature"))
+    others = signed.select("signature", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    pairs = signed.join(others.hint("merge"), "signature").where(
+        (F.col("word") < F.col("near")) & (F.abs(F.length("word") - F.length("near")) <= 1)
+        & (F.levenshtein("word", "near", 1) == 1))
+    return pairs.select("word", "n", "near", "near_n").distinct()
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n) for all pairs of ``words`` (word, n) that are one edit apart, both ways.
 
     ``words`` has distinct words of at least four letters.
     """
-    signed = words.select("word", "n", F.explode(signatures(F.col("word"))).alias("signature"))
-    pairs = signed.join(signed.select("signature", F.col("word").alias("near"), F.col("n").alias("near_n")), "signature").where(
-        (F.col("word") < F.col("near")) & (F.abs(F.length("word") - F.length("near")) <= 1)
-        & (F.levenshtein("word", "near", 1) == 1))
-    pairs = stored(pairs.select("word", "n", "near", "near_n").distinct(), "near-words")
+    pairs = stored(_near_pairs(words), "near-words")
     return pairs.union(pairs.select("near", "near_n", "word", "n"))
 
 
@@ -87,7 +94,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     found = stored(forms.select("word", F.col("form").alias("root"), F.lit(True).alias("open")), "roots")
     while not found.where("open").isEmpty():
         further = found.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        found = stored(found.join(further, "root", "left").select(
+        found = stored(found.join(further.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("open")), "roots")
     return found.drop("open")
 
@@ -102,10 +109,10 @@ def spelling_variants(words: DataFrame, times: int = 2) -> DataFrame:
     words = stored(words.select("word", "n"), "words")
     best = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    found = stored(words.join(best, "word", "left").select(
+    found = stored(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"),
         F.when(-F.col("best.less") >= times * F.col("n"), F.col("best")).alias("best")).select(
         "word", "n", "n_near", F.col("best.near").alias("form"), (-F.col("best.less")).alias("form_n")), "forms")
     roots = _roots(found.where("form is not null"))
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -12,7 +12,7 @@ import pytest
 from reelflow.llm.components import components
 from reelflow.llm.ngram_join import ngram_groups
 from reelflow.llm.queries import tokenizer_alignment
-from reelflow.llm.spelling import near_words, spelling_variants, word_counts
+from reelflow.llm.spelling import _near_pairs, near_words, spelling_variants, word_counts
 from reelflow.llm.storage import stored
 from reelflow.llm.token_spans import Aligner, link_strength
 
@@ -115,6 +115,13 @@ def test_word_counts_and_empty_tables(spark):
     assert near_words(spark.createDataFrame([("Élève", 3)], "word string, n bigint")).collect() == []
 
 
+def test_signed_words_are_not_sent_to_the_driver(spark):
+    words = stored(spark.createDataFrame([("haus", 3), ("maus", 4)], "word string, n bigint"), "words")
+    pairs = _near_pairs(words)
+    assert [tuple(r) for r in pairs.collect()] == [("haus", 3, "maus", 4)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def aligner():
     folder = os.environ["TOKENIZER_DIR"]
