@@ -22,7 +22,7 @@ from reelflow.operators.merge import DAY, all_keys_present, batch_keys, newest_r
 from reelflow.plans.loads import TOP_RATED_REPORT
 from reelflow.sources.csv import write_csv_report
 from reelflow.sources.fs import join, shared_work_dir
-from reelflow.sources.snapshots import SnapshotStore, parse_date_dir
+from reelflow.sources.snapshots import KEY_ONLY, SnapshotStore
 
 # Snapshots rewritten at the same time; each is a small job that leaves most cores idle.
 AT_ONCE = 4
@@ -44,32 +44,39 @@ def _each(spark: SparkSession, work: Callable, items: Iterable) -> list:
 def erase_users(store: SnapshotStore, specs: Sequence[TableSpec], users: DataFrame) -> Correction:
     """Remove all rows of ``users`` (userId) from every snapshot of the tables in ``specs``.
 
-    Report: table_name, snapshot_date, n_removed, n_rows (rows left). One scan finds the
-    snapshots that have such rows, and only these are written anew. Replaced copies and unfinished
+    Report: table_name, snapshot_date, n_removed, n_rows (rows left). One pass finds the
+    snapshots that have such rows, and only the files of these are written anew. Replaced copies and unfinished
     writes are deleted, or returned if another run has written them: until they are deleted, the
     users' rows are still in the store. Rows without a userId belong to no one and stay.
     """
     spark = store.spark
-    gone = users.select("userId").where("userId is not null").distinct()
+    path = join(shared_work_dir(spark, "erase_users"), "users")
+    users.select("userId").where("userId is not null").distinct().write.parquet(path)
+    gone = spark.read.parquet(path)
+
+    def marked(rows: DataFrame) -> DataFrame:
+        known = rows.join(gone.withColumn("marked", F.lit(True)), "userId", "left")
+        return known.select(*rows.columns, F.coalesce("marked", F.lit(False)).alias("marked"))
 
     def found(spec: TableSpec) -> list[tuple]:
         store.recover(spec.name)
-        dates = store.complete_dates(spec.name)
-        if not dates:
-            return []
-        date = F.regexp_extract("_metadata.file_path", r"/(\d{8})/[^/]+$", 1)
-        rows = store.read_all(spec.name).select(date.alias("date"), "userId")
-        marked = rows.join(gone.withColumn("gone", F.lit(1)), "userId", "left")
-        counts = {parse_date_dir(r[0]): (r[1], r[2]) for r in marked.groupBy("date").agg(
-            F.count("gone"), F.count(F.lit(1))).collect()}
-        return [(spec, d, *counts.get(d, (0, 0))) for d in dates]
+        return [(spec, d, m, n) for d, (n, m) in sorted(store.sizes(spec.name, marked).items())]
 
     def rewrite(item: tuple) -> None:
         spec, d, n_removed, _ = item
-        if n_removed:
-            kept = store.read(spec.name, d)
-            store.write(kept.join(gone, "userId", "left_anti").select(*kept.columns), spec.name, d,
-                        distinct=store.is_distinct(spec.name, d))
+        if not n_removed:
+            return
+        after, stored = store.after(spec.name, d), store.changes(spec.name, d)
+        kept = stored.join(gone, "userId", "left_anti").select(*stored.columns)
+        if after is None:
+            staged = store.stage(kept.drop(DAY, KEY_ONLY), spec.name, d, distinct=store.is_distinct(spec.name, d))
+        else:
+            if "userId" not in spec.keys:
+                # The older rows that the erased ones had replaced must not come back.
+                ended = stored.join(gone, "userId", "left_semi").where(all_keys_present(list(spec.keys)))
+                kept = kept.unionByName(ended.select(*spec.keys, DAY, F.lit(True).alias(KEY_ONLY)).distinct(), allowMissingColumns=True)
+            staged = store.stage_changes(kept, spec.name, spec.keys, d, after)
+        store.publish(staged, spec.name, d)
     snapshots = [x for part in _each(spark, found, specs) for x in part]
     _each(spark, rewrite, snapshots)
     report = [(spec.name, d, n_removed, n - n_removed) for spec, d, n_removed, n in snapshots]
