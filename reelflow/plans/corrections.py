@@ -138,6 +138,7 @@ def prune_snapshots(store: SnapshotStore, tables: Sequence[str], latest: int = 7
         store.recover(table)
         dates = store.complete_dates(table)
         kept = {*dates[-latest:], *{(d.year, d.month): d for d in dates}.values()}
+        store.release(table, set(dates) - kept)
         for name in store.fs.list_dirs(store.table_dir(table)):
             if name[0] not in "_." and name not in {d.strftime("%Y%m%d") for d in kept}:
                 store.retire(table, join(store.table_dir(table), name))
