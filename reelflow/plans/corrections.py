@@ -90,9 +90,9 @@ def withdraw_delivery(store: SnapshotStore, spec: TableSpec, delivered: DataFram
     """Make the stored table as if the delivery of ``day`` had never arrived.
 
     ``delivered`` has the conformed rows of all deliveries with their ``batch_date``. The day's
-    snapshot goes, every later one is replaced, and earlier ones stay as they are. Only keys that
-    the delivery names can change, so only these are merged anew, for all later dates from one small
-    table; all other rows are copied. All new snapshots are written before the first is put in
+    snapshot goes, every later one is replaced, and earlier ones stay as they are. A snapshot that
+    follows another keeps its own changes. In a full copy only keys that the delivery names can
+    change, so only these are merged anew, and all other rows are copied. All new snapshots are written before the first is put in
     place, and the day's own goes last: until it is gone, the job can be run again.
     With ``reports_dir``, the top-rated report is written from the latest snapshot.
     """
@@ -109,15 +109,20 @@ def withdraw_delivery(store: SnapshotStore, spec: TableSpec, delivered: DataFram
 
         def touched(rows: DataFrame) -> DataFrame:
             return rows.join(keys, list(spec.keys), "left_semi").select(*rows.columns).unionByName(rows.where(~full_key))
-        path = join(shared_work_dir(spark, "withdraw_delivery"), "touched")
-        stored = store.read(spec.name, before).withColumn(DAY, F.lit(before))
-        after = delivered.where(F.col("batch_date") > F.lit(day)).withColumnRenamed("batch_date", DAY)
-        touched(stored.unionByName(after.select(*stored.columns))).write.parquet(path)
-        history = spark.read.parquet(path)
+        follows = {d: store.after(spec.name, d) for d in later}
+        if None in follows.values():
+            path = join(shared_work_dir(spark, "withdraw_delivery"), "touched")
+            stored = store.read(spec.name, before).withColumn(DAY, F.lit(before))
+            after = delivered.where(F.col("batch_date") > F.lit(day)).withColumnRenamed("batch_date", DAY)
+            touched(stored.unionByName(after.select(*stored.columns))).write.parquet(path)
+            history = spark.read.parquet(path)
 
         def rebuilt(d: dt.date) -> str:
+            if follows[d]:
+                return store.stage_changes(store.changes(spec.name, d), spec.name, spec.keys, d,
+                                           before if follows[d] == day else follows[d])
             untouched = retained_rows(store.read(spec.name, d).where(full_key), withdrawn, spec.keys)
-            merged = newest_rows(history.where(F.col(DAY) <= F.lit(d)), spec.keys).select(*spec.column_names).distinct()
+            merged = newest_rows(history.where(F.col(DAY) <= F.lit(d)), spec.keys, spec.column_names)
             return store.stage(untouched.unionByName(merged), spec.name, d, distinct=True)
         for staged, d in zip(_each(spark, rebuilt, later), later):
             store.publish(staged, spec.name, d)
