@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from reelflow.operators.conform import MOVIES, RATINGS, TAGS, TableSpec, conform
 from reelflow.operators.genres import split_genres
-from reelflow.operators.merge import upsert
 from reelflow.operators.quality import quarantine
 from reelflow.plans.core import CONFORM_MOVIES_SQL, CONFORM_TAGS_SQL, CONFORMED_RATINGS_SQL
 from reelflow.sources.csv import read_csv_report, write_csv_report
@@ -103,8 +102,9 @@ def store_deliveries(store: SnapshotStore, feed: DataFrame, spec: TableSpec) ->
     for before, d in zip([None, *days], days):
         rows = conform(day(feed, d), spec)
         if before:
-            rows = upsert(store.read(spec.name, before), rows, spec.keys, store.is_distinct(spec.name, before))
-        store.write(rows, spec.name, d, distinct=before is not None)
+            store.merge(rows, spec.name, spec.keys, d)
+        else:
+            store.write(rows, spec.name, d)
     return days
 
 
