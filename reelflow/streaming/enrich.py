@@ -41,9 +41,10 @@ def catalogue_versions(rows: DataFrame) -> DataFrame:
 
 def enriched(ratings: DataFrame, versions: DataFrame) -> DataFrame:
     """Ratings of listed movies with the catalogue row as of the day they come out: the later of the
-    rating's delivery and the movie's first listing."""
+    rating's delivery and the movie's first listing. Tasks hold their part of the catalogue and let the
+    ratings pass, as those of a hot movie would be many to sort."""
     emitted_on = F.greatest("batch_date", "listed")
-    return ratings.join(versions, "movieId").where(
+    return ratings.join(versions.hint("shuffle_hash"), "movieId").where(
         (F.col("valid_from") <= emitted_on) & (F.col("valid_until").isNull() | (F.col("valid_until") > emitted_on))).select(
         *RATING, "title", "genres", emitted_on.alias("emitted_on"))
 
@@ -89,7 +90,7 @@ class Enrichment:
         versions = self._versions(known)
         if not noted:
             listed = versions.select("movieId").distinct()
-            self.held.write(ratings.join(listed, "movieId", "left_anti").select(*RATING), batch_label(batch_id, f"{known:08d}"))
+            self.held.write(ratings.join(listed.hint("shuffle_hash"), "movieId", "left_anti").select(*RATING), batch_label(batch_id, f"{known:08d}"))
         self.direct.write(enriched(ratings, versions), batch_label(batch_id))
 
     def emitted(self) -> DataFrame:
