@@ -432,9 +432,11 @@ def text_scores(docs: DataFrame, train: Column, most_words: int = VOCABULARY) ->
                .select("key", F.when(count > 0, F.col("times")).otherwise(0).alias("n_known"),
                        (F.col("times") * (F.log10(count + 0.5) - log_all)).alias("base"),
                        (F.col("times") * (single + F.log10(F.coalesce("backoff", F.lit(1.0))))).alias("score")))
+    # One part is finished before the next begins, so that the disks hold the pairs of one only.
     parts = own
-    for part in (seen, seen_rare, unusual):
-        parts = parts.unionByName(part, allowMissingColumns=True)
+    for name, part in (("pair-scores", seen), ("rare-pair-scores", seen_rare), ("rare-word-scores", unusual)):
+        sums = part.groupBy("key").agg(*(F.sum(x).alias(x) for x in part.columns if x != "key"))
+        parts = parts.unionByName(stored(sums, name), allowMissingColumns=True)
     # Rows with equal id and text have one key; each adds as much, so their sums are shared out.
     whole = parts.groupBy("key").agg(
         F.sum("rows").alias("rows"), F.max("doc").alias("doc"), *(F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base", "score")))

@@ -19,6 +19,7 @@ _BYTES = np.arange(256)
 SPACED = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
 ALNUM = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
+_HASHED_BYTES = 1 << 17
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -59,17 +60,48 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def words_of(texts: pa.Array, word_bytes: np.ndarray, chunk_bytes: int = 1 << 20) -> Iterator[Words]:
-    """Hash the words of all texts, in chunks of whole texts of about ``chunk_bytes``."""
+    """Hash the words of all texts, in chunks of whole texts of about ``chunk_bytes``.
+
+    Hashing takes some 60 bytes for each byte of text, so it goes through a chunk in smaller parts.
+    """
+    parts: list[Words] = []
+    size = 0
+    for part, n_bytes in _hashed(texts, word_bytes, min(chunk_bytes, _HASHED_BYTES)):
+        if parts and size + n_bytes > chunk_bytes:
+            yield _together(parts)
+            parts, size = [], 0
+        parts.append(part)
+        size += n_bytes
+    if parts:
+        yield _together(parts)
+
+
+def _together(parts: list[Words]) -> Words:
+    if len(parts) == 1:
+        return parts[0]
+    before = np.cumsum([0, *(len(p.hashes) for p in parts)])
+    bounds = [p.bounds[:-1] + n for p, n in zip(parts, before)]
+    return Words(parts[0].first, np.concatenate((*bounds, before[-1:])), np.concatenate([p.hashes for p in parts]))
+
+
+def _hashed(texts: pa.Array, word_bytes: np.ndarray, chunk_bytes: int) -> Iterator[tuple[Words, int]]:
     data, offsets = utf8_bytes(texts)
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + chunk_bytes, "right")) - 1
         last = min(max(last, first + 1), len(texts))
         bounds = offsets[first:last + 1] - offsets[first]
-        yield Words(first, *_hash_words(data[offsets[first]:offsets[last]], bounds, word_bytes))
+        yield Words(first, *_hash_words(data[offsets[first]:offsets[last]], bounds, word_bytes)), int(bounds[-1])
         first = last
 
 
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, from 0 on."""
+    powers = np.full(n, base)
+    powers[0] = 1
+    return np.multiply.accumulate(powers, out=powers)
+
+
 def _hash_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A word's hash is the sum of its bytes' codes times powers of an odd number, taken from
     one running sum over the chunk and shifted back to the word's start."""
@@ -81,15 +113,10 @@ def _hash_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) ->
     edge[bounds] = True
     starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
     ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
-    powers = np.full(n, _MULTIPLIER)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
+    powers = _powers(_MULTIPLIER, n)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_CODES[data] * powers, out=sums[1:])
-    back = np.full(n, _INVERSE)
-    back[0] = 1
-    np.multiply.accumulate(back, out=back)
-    return np.searchsorted(starts, bounds), mix((sums[ends] - sums[starts]) * back[starts])
+    return np.searchsorted(starts, bounds), mix((sums[ends] - sums[starts]) * _powers(_INVERSE, n)[starts])
 
 
 def in_slices(of: Callable[..., pa.Array], rows: int = 500) -> Callable[..., pa.Array]:

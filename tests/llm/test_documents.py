@@ -6,9 +6,12 @@ import math
 import os
 import random
 import re
+import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,8 +20,10 @@ from reelflow.llm.katz import discounts, text_scores
 from reelflow.llm.minhash import drop_near_duplicates, near_duplicates
 from reelflow.llm.mixing import mix
 from reelflow.llm.spans import drop_repeated_spans, pieces, sentences
+from reelflow.llm.storage import stored
 from reelflow.llm.token_store import build_index, find, look_up, read_shards, read_tokenizer, write_shards
 from reelflow.llm.toxicity import fit, scores
+from reelflow.llm.words import SPACED, words_of
 
 DOCS = "doc_id long, text string, source string"
 ODD = [(None, "a b"), (None, None), (5, ""), (5, " \n"), (5, "A b. c"), (5, "A b. c"), (7, "\x00 é É x ß.")]
@@ -37,6 +42,36 @@ def made_up(seed, n, words=12, most=60):
     return [" ".join(rng.choice("abcdefghijkl"[:words]) for _ in range(rng.randint(0, most))) for _ in range(n)]
 
 
+def shuffle_files(spark):
+    disks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {b.name() for b in spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava(disks.getAllBlocks()) if b.isShuffle()}
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    rows = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    found = stored(rows, "counts")
+    until = time.monotonic() + 20
+    while shuffle_files(spark) - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
+    assert found.count() == rows.count() == 7
+
+
+def test_words_of_a_large_chunk_are_hashed_in_little_memory():
+    texts = pa.array([*made_up(3, 8000), None, "", "Long " * 60_000])
+    tracemalloc.start()
+    parts = list(words_of(texts, SPACED, 1 << 20))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * 2 ** 20
+    for part in parts:
+        for i in range(0, len(part.bounds) - 1, 97):
+            alone, = words_of(texts.slice(part.first + i, 1), SPACED)
+            assert (part.hashes[part.bounds[i]:part.bounds[i + 1]] == alone.hashes).all()
+    assert sum(len(p.bounds) - 1 for p in parts) == len(texts)
+
+
 def shingles(text):
     w = spaced(text)
     return {tuple(w[i:i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set())
