@@ -52,9 +52,13 @@ STAGES = [
 ]
 
 
+# Rows that a task passes to Python at a time; whole rows with their texts wait on both sides.
+_BATCH = 1000
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the table ``documents``."""
     docs = table(spark, data_dir, "documents")
     for i, (_, stage) in enumerate(STAGES):
-        docs = stored(stage(spark, docs, data_dir), f"stage-{i}")
+        docs = stored(stage(spark, docs, data_dir), f"stage-{i}", _BATCH)
     return docs

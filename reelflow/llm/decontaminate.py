@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from reelflow.llm.words import ALNUM, words_of
+from reelflow.llm.words import ALNUM, in_slices, words_of
 
 WINDOW = 10
 _SHARD_BYTES = 2 << 20
@@ -177,11 +177,11 @@ def benchmark_matches(text: Column, benchmark: DataFrame, window: int = WINDOW,
         if matches is None:
             def match_first(texts: pa.Array) -> pa.Array:
                 return match(texts)
-            matches = arrow_udf(match_first, _MATCH)(text)
+            matches = arrow_udf(in_slices(match_first), _MATCH)(text)
         else:
             def match_next(texts: pa.Array, before: pa.Array) -> pa.Array:
                 return match(texts, before)
-            matches = arrow_udf(match_next, _MATCH)(text, matches)
+            matches = arrow_udf(in_slices(match_next), _MATCH)(text, matches)
     return matches
 
 
