@@ -7,7 +7,8 @@ report are the coarse cuts. Tokens that are part of a character, or single bytes
 unknown one, have no span of their own, and are cut by their decoded bytes.
 
 Neither tokenizer joins white space to what is before it. So a text is a row of pieces that each
-begin with white space, and each distinct piece is encoded and aligned once.
+begin with white space, and each distinct piece is encoded once. New pieces are encoded many at a
+time, as one text, and cut apart where both tokenizers end.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from pyspark.sql.functions import arrow_udf
 from reelflow.llm.encoding import _byte_letters
 from reelflow.llm.storage import stored
 
-_CACHED, _TEXTS = 120_000, 250
+_CACHED, _TEXTS = 60_000, 250
+# Pieces that are encoded as one text.
+_JOINED = 200
 # White space as both tokenizers see it; Python alone adds U+001C to U+001F.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]+[\S\x1c-\x1f]*")
 _NONE = np.zeros(0, np.int64)
@@ -58,7 +61,9 @@ class Aligner:
         # Ids as text with what follows them: inside and at the end of a group.
         self._text_a = np.array([[f"{i}{c}" for i in range(max(self._bytes_a) + 1)] for c in ",|"], "S12")
         self._text_b = np.array([[f"{i}{c}" for i in range(len(pieces))] for c in ",;"], "S12")
+        # Pieces met lately, and those met before them.
         self._known: dict[str, tuple[bytes, ...]] = {}
+        self._older: dict[str, tuple[bytes, ...]] = {}
 
     def _pieces(self, text: str) -> list[str]:
         """``text`` in parts that both tokenizers treat alike alone and in their place."""
@@ -70,6 +75,45 @@ class Aligner:
         return [text]
 
     def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces. Those that could act on their neighbours are encoded alone."""
+        ascii_only, others, alone = [], [], []
+        for p in pieces:
+            plain = self._by_piece and p[0] in " \n" and not p[1:2].isspace() and not p[-1].isspace() and _PIECE.fullmatch(p)
+            (alone if not plain else ascii_only if p.isascii() else others).append(p)
+        for joined in (ascii_only, others):
+            for i in range(0, len(joined), _JOINED):
+                if not self._learn_joined(joined[i:i + _JOINED]):
+                    alone += joined[i:i + _JOINED]
+        if alone:
+            self._learn_alone(alone)
+
+    def _learn_joined(self, pieces: list[str]) -> bool:
+        """Encode pieces as one text; False if the tokens don't give it back piece by piece."""
+        # A word of its own at the front takes the space that B adds.
+        pieces = [" a", *pieces]
+        text = "".join(pieces)
+        whole = text.encode()
+        ends = np.cumsum([len(p) if len(whole) == len(text) else len(p.encode()) for p in pieces])
+        a, b = self._a.encode(text, add_special_tokens=False), self._b.encode(text[1:], return_type="offset_mapping")
+        parts = []
+        for ids, spans, known, shift in ((a.ids, a.offsets, self._bytes_a, 0), (b["ids"], b["offsets"], self._bytes_b, 1)):
+            tokens = [known[i] for i in ids]
+            if b"".join(tokens) != whole:
+                return False
+            if len(whole) == len(text):
+                token_ends = np.array([end for _, end in spans], np.int32) + np.int32(shift)
+            else:
+                token_ends = np.cumsum([len(t) for t in tokens], dtype=np.int32)
+            cuts = np.searchsorted(token_ends, ends)
+            if (token_ends[cuts] != ends).any():
+                return False
+            lengths = np.diff(token_ends, prepend=np.int32(0)).tobytes()
+            ids, cuts = np.array(ids, np.int32).tobytes(), [0, *((cuts + 1) * 4).tolist()]
+            parts += [[x[i:j] for i, j in zip(cuts, cuts[1:])] for x in (ids, lengths)]
+        self._known.update(zip(pieces, zip(*parts)))
+        return True
+
+    def _learn_alone(self, pieces: list[str]) -> None:
         found = self._b.encode([p[p[0] == " ":] for p in pieces], return_type="offset_mapping", num_threads=1)
         for piece, a, b in zip(pieces, self._a.encode_batch(pieces, add_special_tokens=False), found):
             # The space that B adds is the piece's own, or comes before other white space and goes.
@@ -102,8 +146,14 @@ class Aligner:
         """(n_a, n_b, n_groups, groups, distinct pairs, their times) of each text."""
         pieces = [self._pieces(" " + text) if text else [] for text in texts]
         if len(self._known) > _CACHED:
-            self._known.clear()
-        if new := [p for p in dict.fromkeys(chain.from_iterable(pieces)) if p not in self._known]:
+            self._older, self._known = self._known, {}
+        new = []
+        for p in set(chain.from_iterable(pieces)).difference(self._known):
+            if (known := self._older.get(p)) is None:
+                new.append(p)
+            else:
+                self._known[p] = known
+        if new:
             self._learn(new)
         for own in pieces:
             found = [self._known[p] for p in own]
@@ -130,6 +180,19 @@ class Aligner:
                 links[first], np.diff(np.append(first, len(links))))
 
 
+def _warm_aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
+    """The aligner of this process, which knows the pieces of earlier tasks.
+
+    It is kept with the ``tokenizers`` module, as each task has its own copy of this one.
+    """
+    import tokenizers
+
+    last = getattr(tokenizers, "warm_aligner", None)
+    if last is None or last[0] != (tokenizer_json, piece_model):
+        last = tokenizers.warm_aligner = (tokenizer_json, piece_model), Aligner(tokenizer_json, piece_model)
+    return last[1]
+
+
 def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     ends = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts), kind))
@@ -145,7 +208,7 @@ def aligned(text: Column, tokenizer_file: str, piece_file: str) -> Column:
     tokenizer_json, piece_model = Path(tokenizer_file).read_text(encoding="utf-8"), Path(piece_file).read_bytes()
 
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        aligner = Aligner(tokenizer_json, piece_model)
+        aligner = _warm_aligner(tokenizer_json, piece_model)
         for texts in batches:
             # Groups are longer than the texts, so they leave a few texts at a time.
             for start in range(0, len(texts), _TEXTS):

@@ -161,6 +161,16 @@ def test_alignment_equals_whole_texts(aligner):
         assert (n_groups, n_a + n_b) == (groups.count("|"), len(re.findall("[0-9]+", groups)))
 
 
+def test_new_words_are_encoded_together(aligner, monkeypatch):
+    rng = random.Random(9)
+    words = ["".join(rng.choice("abcdefgé") for _ in range(rng.randint(1, 12))) for _ in range(3000)]
+    texts = [" ".join(words[i:i + 50]) + ".\nEnd" for i in range(0, len(words), 50)]
+    alone = []
+    monkeypatch.setattr(aligner, "_learn_alone", alone.extend)
+    assert [found[3] for found in aligner.align(texts)] == [plain_alignment(aligner, t)[0] for t in texts]
+    assert not alone
+
+
 def test_token_links_are_counted_over_all_documents(spark, aligner, scratch):
     rows = [*enumerate(made_up_texts(6, 200)), (900, None), (None, "foo é"), (None, "foo é")]
     spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch}/documents.parquet")
